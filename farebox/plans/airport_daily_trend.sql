@@ -1,0 +1,3 @@
+-- Trips per date and airport, the view's rows.
+SELECT trip_date, airport, total_trips FROM airport_trips_analysis
+WHERE year BETWEEN 2020 AND {as_of_year} AND trip_date IS NOT NULL AND airport IS NOT NULL

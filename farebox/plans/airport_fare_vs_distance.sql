@@ -1,0 +1,3 @@
+-- Per view row: mean distance and mean total of airport trips.
+SELECT trip_date, airport, avg_distance, avg_fare, total_trips FROM airport_trips_analysis
+WHERE year BETWEEN 2020 AND {as_of_year} AND trip_date IS NOT NULL AND airport IS NOT NULL

@@ -1,0 +1,3 @@
+-- Trips per airport, largest first.
+SELECT airport, CAST(sum(total_trips) AS BIGINT) AS total_trips FROM airport_trips_analysis
+WHERE year BETWEEN 2020 AND {as_of_year} AND airport IS NOT NULL GROUP BY airport ORDER BY total_trips DESC

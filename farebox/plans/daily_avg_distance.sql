@@ -1,0 +1,3 @@
+-- Unweighted mean of the view's distance means per date.
+SELECT trip_date, avg(avg_trip_distance) AS avg_trip_distance FROM avg_trip_distance_analysis
+WHERE year BETWEEN 2020 AND {as_of_year} AND trip_date IS NOT NULL GROUP BY trip_date
