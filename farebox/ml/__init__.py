@@ -1,0 +1 @@
+"""Modelling the trip total: features, exact splits, regressors, evaluation."""

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators import profile as P
 from farebox.operators.cleaning import clean, current_year, pickup_years
+from farebox.operators.zones import join_pickup_zone
 from farebox.plans import reports as R
 from farebox.plans import views as V
 from farebox.sources.tables import read_trips, read_zones
@@ -260,3 +262,36 @@ def monthly_duration(spark, tables_dir):
 
 def weekday_duration(spark, tables_dir):
     return report_job(spark, tables_dir, "weekday_duration")
+
+
+# ------------------------------------------------------- profiles, quantiles
+
+def null_counts(spark, tables_dir):
+    """NULLs per column of the raw trip table."""
+    return P.null_counts(read_trips(spark, tables_dir))
+
+
+def table_profile(spark, tables_dir):
+    """Type, filled values and row count of each raw trip table column."""
+    return P.table_profile(read_trips(spark, tables_dir))
+
+
+def value_shares(spark, tables_dir):
+    """Share of each year among the daily demand view's rows (all years)."""
+    return P.value_shares(view_of(spark, tables_dir, "demand_over_time"), "year")
+
+
+def fare_quantiles_approx(spark, tables_dir, accuracy: int = 10_000):
+    """Approximate quartiles of the trip total per pickup borough over all clean trips.
+
+    ``percentile_approx`` keeps a bounded summary per group and merges
+    partial summaries across the shuffle, so a borough holding a third of
+    all trips costs no more memory than a small one.  Rank error is at
+    most 1/accuracy of the group size; returned values are actual totals.
+    """
+    zoned = join_pickup_zone(clean_trips_of(spark, tables_dir), read_zones(spark, tables_dir))
+    q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75], accuracy)
+    return zoned.groupBy("pickup_borough").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
+        "pickup_borough", "trips", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+    )

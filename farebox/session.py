@@ -3,7 +3,8 @@
 Jobs that write tables, models or stream checkpoints put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  That folder
 must be visible to every executor (HDFS, S3, ABFS, a shared mount); it is
-read from the session and never invented here.
+read from the session; only a local-mode session without the setting gets
+a private folder of its own.
 """
 
 from __future__ import annotations
@@ -52,10 +53,13 @@ def build_session(app_name: str = "farebox", master: str | None = None, **conf:
     return configure(builder.getOrCreate())
 
 
+_LOCAL_SHARED: dict[str, str] = {}
+
+
 def _named_shared_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
 
 
@@ -65,19 +69,17 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting is required: a machine-local folder would lose
     data with the executor that wrote it.  Only a local-mode session (one
     machine, as in tests and single-node runs) with the setting unset gets a
-    fresh folder of its own, which is then recorded in the session.
+    fresh folder of its own for the life of the application.
     """
     value = _named_shared_dir(spark)
     if value:
         return value.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    value = tempfile.mkdtemp(prefix="farebox-shared-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(value, "_checkpoints"))
-    return value
+    if sc.applicationId not in _LOCAL_SHARED:
+        _LOCAL_SHARED[sc.applicationId] = tempfile.mkdtemp(prefix="farebox-shared-")
+    return _LOCAL_SHARED[sc.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

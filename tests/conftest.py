@@ -28,8 +28,8 @@ def spark():
         spark_driver_memory="8g",
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+    if not session.sparkContext.getCheckpointDir():
+        # only where the session names no checkpoint folder of its own
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
