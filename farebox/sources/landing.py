@@ -153,6 +153,7 @@ def footer_columns(spark: SparkSession, paths: DataFrame) -> DataFrame:
 
     def read_footers(batches):
         import pandas as pd
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         from farebox.sources.arrow_types import spark_type_name
@@ -160,8 +161,11 @@ def footer_columns(spark: SparkSession, paths: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for p in batch["path"]:
-                local = p[len("file:"):] if p.startswith("file:") else p
-                schema = pq.read_schema(local)
+                if p.startswith("file:") and not p.startswith("file://"):
+                    fs, where = pafs.LocalFileSystem(), p[len("file:"):]
+                else:
+                    fs, where = pafs.FileSystem.from_uri(p)
+                schema = pq.read_schema(where, filesystem=fs)
                 for field in schema:
                     rows.append((p, field.name, spark_type_name(field.type)))
             yield pd.DataFrame(rows, columns=["file_path", "column_name", "found_type"])
