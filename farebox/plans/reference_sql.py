@@ -1,10 +1,10 @@
-"""Reference SQL for the views and reports, for DuckDB.
+"""Reference SQL for DuckDB, stating what a query returns.
 
-Each ``<name>.sql`` beside this module states what one view or report
-returns, independently of the Spark code, over tables named
-``trip_records`` and ``taxi_zones``.  A report's SQL reads its view by
-name; :func:`reference_sql` puts the view's SQL in front as a CTE and fills
-in the year window.
+Each ``<name>.sql`` beside this module states what one query returns,
+independently of the Spark code, over the tables by their names
+(``trip_records``, ``taxi_zones``, ``landing_listing``, ...).  A report's
+SQL reads its view by name; :func:`reference_sql` puts the view's SQL in
+front as a CTE.  ``{as_of_year}`` is filled in with the year window's end.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pathlib import Path
 
 from farebox.operators.cleaning import current_year
 from farebox.plans.reports import REPORTS
-from farebox.plans.views import VIEWS
 
 SQL_DIR = Path(__file__).parent
 
@@ -26,8 +25,6 @@ def reference_sql(name: str, as_of_year: int | None = None) -> str:
     """DuckDB SQL stating what view or report ``name`` returns."""
     year = current_year() if as_of_year is None else as_of_year
     text = _read(name).replace("{as_of_year}", str(year))
-    if name in VIEWS:
-        return text
     if name in REPORTS:
         view = REPORTS[name][1]
         head = f"WITH {view} AS (\n{_read(view)}\n)"
@@ -35,8 +32,8 @@ def reference_sql(name: str, as_of_year: int | None = None) -> str:
         if body.upper().startswith("WITH "):
             return f"{head},\n{body[5:]}"
         return f"{head}\n{body}"
-    raise KeyError(name)
+    return text
 
 
 def reference_names() -> list[str]:
-    return [n for n in list(VIEWS) + list(REPORTS) if (SQL_DIR / f"{n}.sql").exists()]
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
