@@ -34,14 +34,27 @@ def validate_zones(zones: DataFrame) -> DataFrame:
     return z
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the table turns out to be large.  The answer is remembered for the
+    session per plan (by its semantic hash), so a lookup read by many jobs
+    is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, checked: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it (or ``checked``, a table it is projected
+    from) has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if fits_broadcast(checked if checked is not None else df, max_rows) else df
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -53,6 +66,7 @@ def join_pickup_zone(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BRO
             F.col("Zone").alias("pickup_zone"),
         ),
         max_rows,
+        zones,
     )
     return trips.join(z, trips["PULocationID"] == z["_pu_id"], "inner").drop("_pu_id")
 
@@ -67,6 +81,7 @@ def join_both_zones(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROA
             F.col("Zone").alias("dropoff_zone"),
         ),
         max_rows,
+        zones,
     )
     return with_pu.join(z, with_pu["DOLocationID"] == z["_do_id"], "inner").drop("_do_id")
 

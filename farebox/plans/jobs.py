@@ -46,12 +46,28 @@ def view_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc() if up else F.col(c).desc() for c, up in order])
 
 
+# Reports that only sum a zone-pair view's trip counts over some of its keys:
+# they read the counts at their own grain (plus the year, for the window)
+# instead of the view's one row per date and zone pair.
+COARSE_REPORTS = {
+    "monthly_trip_trend": ["year", "month"],
+    "top_pickup_zones": ["year", "pickup_zone"],
+    "borough_weekday_pivot": ["year", "pickup_borough", "weekday"],
+    "borough_volume": ["year", "pickup_borough"],
+    "borough_daily_trend": ["year", "trip_date", "pickup_borough"],
+}
+
+
 def report_job(spark: SparkSession, tables_dir: str, name: str, as_of_year: int | None = None, **params) -> DataFrame:
     fn, view_name = R.REPORTS[name]
     if name in R.UNWINDOWED:
         return fn(view_of(spark, tables_dir, view_name), **params)
     last = current_year() if as_of_year is None else as_of_year
-    view = view_of(spark, tables_dir, view_name, years=(WINDOW_FIRST_YEAR, last))
+    if name in COARSE_REPORTS:
+        trips = pickup_years(clean_trips_of(spark, tables_dir), WINDOW_FIRST_YEAR, last)
+        view = V.zone_pair_counts(trips, read_zones(spark, tables_dir), COARSE_REPORTS[name])
+    else:
+        view = view_of(spark, tables_dir, view_name, years=(WINDOW_FIRST_YEAR, last))
     return fn(view, as_of_year=last, **params)
 
 

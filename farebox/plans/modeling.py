@@ -20,7 +20,14 @@ from farebox.ml.split import first_rows, split
 from farebox.operators.cleaning import clean, model_subset
 from farebox.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farebox.sources.tables import read_trips
-from farebox.sources.warehouse import MODEL_NAMESPACE, MODEL_TABLE, TEST_FEATURES, TRAIN_FEATURES, Warehouse
+from farebox.sources.warehouse import (
+    MODEL_NAMESPACE,
+    MODEL_TABLE,
+    TEST_FEATURES,
+    TRAIN_FEATURES,
+    Warehouse,
+    path_exists,
+)
 
 SPLIT_FEATURES = "split_features"
 BOOSTED_TREES = "boosted_trees"
@@ -49,9 +56,9 @@ def build_split_features(spark: SparkSession, tables_dir: str, as_of_year: int |
 
 
 def split_rows(spark: SparkSession, tables_dir: str, which: str, refresh: bool = False) -> DataFrame:
-    """Feature rows of one split ('train', 'validation', 'test')."""
+    """Feature rows of one split ('train', 'validation', 'test'), built first if absent."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
-    if refresh or not _exists(spark, warehouse.path(MODEL_NAMESPACE, SPLIT_FEATURES)):
+    if refresh or not warehouse.has(MODEL_NAMESPACE, SPLIT_FEATURES):
         build_split_features(spark, tables_dir)
     schema = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("split", T.StringType())])
     return warehouse.read(MODEL_NAMESPACE, SPLIT_FEATURES, schema).where(F.col("split") == which).select(
@@ -59,14 +66,6 @@ def split_rows(spark: SparkSession, tables_dir: str, which: str, refresh: bool =
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 # ------------------------------------------------------------------- jobs
 
 def ml_subset(spark: SparkSession, tables_dir: str, as_of_year: int | None = None) -> DataFrame:
@@ -98,7 +97,7 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, as_of_year: int |
 
 def _train_trees(spark, tables_dir, kind, name, cap, **params):
     warehouse = Warehouse.for_tables(spark, tables_dir)
-    train = first_rows(split_rows(spark, tables_dir, "train", refresh=True), cap)
+    train = first_rows(split_rows(spark, tables_dir, "train"), cap)
     model = M.fit(kind, train, **params)
     model_store(warehouse).save(name, model)
     return model
@@ -119,7 +118,7 @@ def train_random_forest(spark: SparkSession, tables_dir: str, cap: int = 1_000_0
 def train_neural_regressor(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataFrame:
     """A feed-forward network on all training rows; stored as 'neural_regressor'; test predictions."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
-    model = neural.train(split_rows(spark, tables_dir, "train", refresh=True), rounds=rounds)
+    model = neural.train(split_rows(spark, tables_dir, "train"), rounds=rounds)
     model.save(spark, model_store(warehouse).path(NEURAL))
     return model.transform(split_rows(spark, tables_dir, "test"))
 
@@ -128,7 +127,7 @@ def boosted_trees_model(spark: SparkSession, tables_dir: str):
     """The stored boosted-trees model, trained first if none is stored."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
     store = model_store(warehouse)
-    if _exists(spark, store.path(BOOSTED_TREES) + "/stages"):
+    if path_exists(spark, store.path(BOOSTED_TREES) + "/metadata"):
         return store.load(BOOSTED_TREES)
     return _train_trees(spark, tables_dir, "boosted_trees", BOOSTED_TREES, 10_000)
 
@@ -180,7 +179,7 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit each candidate on the training rows, score it on the validation
     rows, store the one with the lowest validation RMSE as 'best_model'."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
-    train = split_rows(spark, tables_dir, "train", refresh=True).cache()
+    train = split_rows(spark, tables_dir, "train").cache()
     validation = split_rows(spark, tables_dir, "validation")
     results, fitted = [], {}
     for name, (kind, params) in CANDIDATES.items():

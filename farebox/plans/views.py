@@ -346,6 +346,26 @@ def trip_duration_analysis(trips: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
+    """Trips joined to zones at both ends, counted per ``keys`` as ``total_trips``.
+
+    The zone-pair views (``popular_pickup_dropoff``, ``trip_volume_by_borough``)
+    at a coarser grain: a report that only sums their counts over some of
+    their keys gets the same totals straight from the trips, without first
+    building one row per date and zone pair.
+    """
+    zoned = join_both_zones(trips, zones)
+    calendar = {
+        "trip_date": cal.trip_date(PICKUP),
+        "year": cal.year_of(PICKUP),
+        "month": cal.month_of(PICKUP),
+        "week": cal.sunday_week(PICKUP),
+        "weekday": cal.weekday_sunday1(PICKUP),
+    }
+    cols = [calendar[k].alias(k) if k in calendar else F.col(k) for k in keys]
+    return zoned.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_trips"))
+
+
 # View name -> (function, needs zones)
 VIEWS = {
     "demand_over_time": (demand_over_time, False),

@@ -30,6 +30,13 @@ TRAIN_FEATURES = "preprocessed_train_data"
 TEST_FEATURES = "preprocessed_test_data"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,19 +44,26 @@ class Warehouse:
 
     @classmethod
     def for_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
-        """The warehouse built from one tables folder, in the shared folder.
+        """The warehouse this application builds from one tables folder, in the
+        shared folder.
 
-        Keyed by the tables folder, so runs over different inputs never
-        share tables.
+        Keyed by the application and the tables folder: jobs of one run share
+        its tables (the model table, the split, stored models), while runs
+        over other inputs or in other applications never see them.
         """
         key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_dir(spark)}/farebox-warehouse/{key}")
+        app = spark.sparkContext.applicationId
+        return cls(spark, f"{shared_dir(spark)}/farebox-warehouse/{app}/{key}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
         """A new, empty warehouse in the shared folder."""
         return cls(spark, f"{shared_dir(spark)}/farebox-warehouse/{label}-{uuid.uuid4().hex[:12]}")
 
+    def has(self, namespace: str, table: str) -> bool:
+        """Whether the table's folder exists."""
+        return path_exists(self.spark, self.path(namespace, table))
+
     def path(self, namespace: str, table: str) -> str:
         return f"{self.root}/{namespace}/{table}"
 

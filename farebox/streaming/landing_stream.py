@@ -36,12 +36,6 @@ from farebox.sources.warehouse import CLEAN_NAMESPACE, CLEAN_TABLE, Warehouse
 log = logging.getLogger("farebox.stream")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
     """Load the new trip files among ``batch``'s paths; return the names loaded."""
     spark = warehouse.spark
@@ -63,7 +57,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
             rows = L.conform_all(frames)
             warehouse.replace_partitions(rows, elt.RAW_NAMESPACE, elt.RAW_TABLE, ["source_file"])
         log.info("Loaded %d new file(s): %s", len(names), ", ".join(names))
-    if not _path_exists(spark, warehouse.path(CLEAN_NAMESPACE, CLEAN_TABLE)):
+    if not warehouse.has(CLEAN_NAMESPACE, CLEAN_TABLE):
         elt.rebuild_clean_table(warehouse)
     elif names:
         elt.update_clean_table(warehouse, names)
@@ -104,7 +98,7 @@ def run_landing_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"landing stream failed: {query.exception()}")
-    if not _path_exists(spark, warehouse.path(CLEAN_NAMESPACE, CLEAN_TABLE)):
+    if not warehouse.has(CLEAN_NAMESPACE, CLEAN_TABLE):
         elt.rebuild_clean_table(warehouse)
     log.info("Raw table holds %d rows.", elt.raw_table(warehouse).count())
     return elt.clean_table(warehouse).select(*[F.col(c) for c in elt.TRIP_SCHEMA.fieldNames()])
