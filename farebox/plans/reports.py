@@ -48,47 +48,47 @@ def _share_of_all(total_col: str = "total_trips"):
     return F.lit(100.0) * F.col(total_col) / F.sum(total_col).over(Window.partitionBy())
 
 
-# ---------------------------------------------------------------- demand (V1)
+# demand: from demand_over_time
 
-def daily_demand(v1: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    return _windowed(v1, ["trip_date"], as_of_year).select("trip_date", "total_trips")
+def daily_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    return _windowed(view, ["trip_date"], as_of_year).select("trip_date", "total_trips")
 
 
-def weekly_demand(v1: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    return _windowed(v1, ["week"], as_of_year).groupBy("week").agg(_sum_long("total_trips"))
+def weekly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    return _windowed(view, ["week"], as_of_year).groupBy("week").agg(_sum_long("total_trips"))
 
 
-def monthly_demand(v1: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    return _windowed(v1, ["month"], as_of_year).groupBy("month").agg(_sum_long("total_trips"))
+def monthly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    return _windowed(view, ["month"], as_of_year).groupBy("month").agg(_sum_long("total_trips"))
 
 
-def quarterly_demand(v1: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v1, ["trip_date"], as_of_year)
+def quarterly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date"], as_of_year)
     return v.groupBy(cal.quarter_label("trip_date").alias("quarter")).agg(_sum_long("total_trips"))
 
 
-# ------------------------------------------------------------ peak hours (V2)
+# peak hours: from peak_hours_by_zone
 
-def borough_hourly_demand(v2: DataFrame) -> DataFrame:
+def borough_hourly_demand(view: DataFrame) -> DataFrame:
     """No year window: the view has no year."""
-    v = _windowed(v2, ["Borough", "pickup_hour"], None, window=False)
+    v = _windowed(view, ["Borough", "pickup_hour"], None, window=False)
     return v.groupBy("Borough", "pickup_hour").agg(_sum_long("total_trips"))
 
 
-def hour_borough_pivot(v2: DataFrame, boroughs: list[str]) -> DataFrame:
+def hour_borough_pivot(view: DataFrame, boroughs: list[str]) -> DataFrame:
     """Trips as hour rows by borough columns; empty cells stay NULL.
 
     ``boroughs`` are the pivot columns (the zone table's boroughs): naming
     them avoids a distinct pass over the data to find them.
     """
-    v = _windowed(v2, ["Borough", "pickup_hour"], None, window=False)
+    v = _windowed(view, ["Borough", "pickup_hour"], None, window=False)
     return v.groupBy("pickup_hour").pivot("Borough", boroughs).agg(F.sum("total_trips").cast("long"))
 
 
-# ------------------------------------------------------ zone pairs (V4, V12)
+# zone pairs: from popular_pickup_dropoff, trip_volume_by_borough
 
-def monthly_trip_trend(v4: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v4, ["year", "month"], as_of_year)
+def monthly_trip_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["year", "month"], as_of_year)
     agg = v.groupBy("year", "month").agg(_sum_long("total_trips"))
     return agg.select(
         "year", "month", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1)).alias("date"),
@@ -96,48 +96,48 @@ def monthly_trip_trend(v4: DataFrame, as_of_year: int | None = None) -> DataFram
     )
 
 
-def top_pickup_zones(v4: DataFrame, as_of_year: int | None = None, k: int = 10) -> DataFrame:
+def top_pickup_zones(view: DataFrame, as_of_year: int | None = None, k: int = 10) -> DataFrame:
     """The ``k`` pickup zone names with most trips; ties broken by name.  A top-k
     report: the limit is the feature, planned as a distributed take-ordered."""
-    v = _windowed(v4, ["pickup_zone"], as_of_year)
+    v = _windowed(view, ["pickup_zone"], as_of_year)
     agg = v.groupBy("pickup_zone").agg(_sum_long("total_trips"))
     return agg.orderBy(F.col("total_trips").desc(), F.col("pickup_zone").asc()).limit(k)
 
 
-def borough_weekday_pivot(v4: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v4, ["pickup_borough", "weekday"], as_of_year)
+def borough_weekday_pivot(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_borough", "weekday"], as_of_year)
     return v.groupBy("pickup_borough").pivot("weekday", WEEKDAY_NUMBERS).agg(F.sum("total_trips").cast("long"))
 
 
-def borough_volume(v12: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v12, ["pickup_borough"], as_of_year)
+def borough_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_borough"], as_of_year)
     return v.groupBy("pickup_borough").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
-def borough_daily_trend(v12: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v12, ["trip_date", "pickup_borough"], as_of_year)
+def borough_daily_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date", "pickup_borough"], as_of_year)
     return v.groupBy("trip_date", "pickup_borough").agg(_sum_long("total_trips"))
 
 
-# ----------------------------------------------------------- distance (V5)
+# distance: from avg_trip_distance_analysis
 
-def daily_avg_distance(v5: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v5, ["trip_date"], as_of_year)
+def daily_avg_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date"], as_of_year)
     return v.groupBy("trip_date").agg(F.avg("avg_trip_distance").alias("avg_trip_distance"))
 
 
-# --------------------------------------------------------- passengers (V6)
+# passengers: from passenger_trends_by_season
 
-def passenger_share(v6: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v6, ["passenger_category"], as_of_year)
+def passenger_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["passenger_category"], as_of_year)
     agg = v.groupBy("passenger_category").agg(_sum_long("total_trips"))
     return agg.select("passenger_category", "total_trips", _share_of_all().alias("percentage"))
 
 
-def season_passenger_share(v6: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def season_passenger_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Trips per season and category plus a subtotal row per season (category
     NULL), each as a percentage of all trips in the window; no grand total."""
-    v = _windowed(v6, ["season", "passenger_category"], as_of_year)
+    v = _windowed(view, ["season", "passenger_category"], as_of_year)
     rolled = v.rollup("season", "passenger_category").agg(
         _sum_long("total_trips"), F.grouping_id().alias("_level")
     )
@@ -148,26 +148,26 @@ def season_passenger_share(v6: DataFrame, as_of_year: int | None = None) -> Data
     ).where(F.col("_level") != 3).drop("_level")
 
 
-def daily_passenger_mix(v6: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v6, ["trip_date", "passenger_category"], as_of_year)
+def daily_passenger_mix(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date", "passenger_category"], as_of_year)
     return v.select("trip_date", "passenger_category", "total_trips")
 
 
-# ------------------------------------------------------------ revenue (V7)
+# revenue: from total_fare_revenue_over_time
 
 REVENUE_COMPONENTS = ["fare_revenue", "tip_revenue", "tolls_revenue", "congestion_revenue"]
 
 
-def daily_revenue_components(v7: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v7, ["trip_date"], as_of_year)
+def daily_revenue_components(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date"], as_of_year)
     return v.select("trip_date", *REVENUE_COMPONENTS).unpivot(
         ["trip_date"], REVENUE_COMPONENTS, "component", "amount"
     )
 
 
-def monthly_revenue(v7: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def monthly_revenue(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Monthly sums; a month whose values are all NULL sums to 0."""
-    v = _windowed(v7, ["year", "month"], as_of_year)
+    v = _windowed(view, ["year", "month"], as_of_year)
     agg = v.groupBy("year", "month").agg(
         *[F.coalesce(F.sum(cents(c)), F.lit(0)).alias(c) for c in REVENUE_COMPONENTS]
     )
@@ -182,7 +182,7 @@ GRANULARITIES = ("day", "week", "month", "year")
 DAY_TYPES = ("all", "weekends", "weekdays")
 
 
-def revenue_by_granularity(v7: DataFrame, as_of_year: int | None = None, weekend_days=(1, 7)) -> DataFrame:
+def revenue_by_granularity(view: DataFrame, as_of_year: int | None = None, weekend_days=(1, 7)) -> DataFrame:
     """Total revenue by day, week, month or year, for all days, weekends or
     weekdays: the twelve series in one aggregation.
 
@@ -191,7 +191,7 @@ def revenue_by_granularity(v7: DataFrame, as_of_year: int | None = None, weekend
     Sunday .. 7 Saturday; ``(5, 6)`` reproduces a chart that meant Saturday
     and Sunday but tested Thursday and Friday.
     """
-    v = _windowed(v7, ["trip_date"], as_of_year)
+    v = _windowed(view, ["trip_date"], as_of_year)
     is_weekend = F.col("weekday").isin(*weekend_days)
     day_types = F.array(F.lit("all"), F.when(is_weekend, F.lit("weekends")).otherwise(F.lit("weekdays")))
     def period(g, p):
@@ -212,43 +212,43 @@ def revenue_by_granularity(v7: DataFrame, as_of_year: int | None = None, weekend
     return agg
 
 
-def revenue_series(v7: DataFrame, granularity: str, day_type: str, as_of_year: int | None = None,
+def revenue_series(view: DataFrame, granularity: str, day_type: str, as_of_year: int | None = None,
                    weekend_days=(1, 7)) -> DataFrame:
     """One of the twelve series: total revenue per period for one granularity and day type."""
-    v = day_type_filter(_windowed(v7, ["trip_date"], as_of_year), day_type, weekend_days)
+    v = day_type_filter(_windowed(view, ["trip_date"], as_of_year), day_type, weekend_days)
     key = {"day": "trip_date", "week": "week", "month": "month", "year": "year"}[granularity]
     return v.groupBy(key).agg(
         (F.coalesce(F.sum(cents("total_revenue")), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_revenue")
     )
 
 
-# -------------------------------------------------------------- fares (V8)
+# fares: from avg_fare_analysis
 
-def borough_pair_fare(v8: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v8, ["pickup_borough", "dropoff_borough"], as_of_year)
+def borough_pair_fare(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_borough", "dropoff_borough"], as_of_year)
     return v.groupBy("pickup_borough", "dropoff_borough").agg(
         _sum_cents("avg_fare_per_trip", "sum_avg_fare_per_trip"),
         _mean_cents("avg_fare_per_trip", "mean_avg_fare_per_trip"),
     )
 
 
-def hourly_avg_fare(v8: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v8, ["pickup_hour"], as_of_year)
+def hourly_avg_fare(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_hour"], as_of_year)
     return v.groupBy("pickup_hour").agg(_mean_cents("avg_fare_per_trip"))
 
 
-def fare_vs_distance(v8: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def fare_vs_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     keys = ["trip_date", "pickup_hour", "pickup_borough", "dropoff_borough"]
-    v = _windowed(v8, keys, as_of_year)
+    v = _windowed(view, keys, as_of_year)
     return v.select(*keys, "avg_trip_distance", "avg_fare_per_trip", "total_trips")
 
 
-# ------------------------------------------------------------ payment (V9)
+# payment: from payment_type_trends
 
-def payment_share(v9: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def payment_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Share per labelled payment method; unlabelled codes are left out of the
     denominator.  ``is_largest`` flags every method tied for the most trips."""
-    v = _windowed(v9, ["payment_method"], as_of_year)
+    v = _windowed(view, ["payment_method"], as_of_year)
     agg = v.groupBy("payment_method").agg(_sum_long("total_trips"))
     everything = Window.partitionBy()
     return agg.select(
@@ -257,21 +257,21 @@ def payment_share(v9: DataFrame, as_of_year: int | None = None) -> DataFrame:
     )
 
 
-def daily_payment_share(v9: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v9, ["trip_date", "payment_method"], as_of_year)
+def daily_payment_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date", "payment_method"], as_of_year)
     return v.select("trip_date", "payment_method", "payment_percentage")
 
 
-# ---------------------------------------------------------------- tips (V10)
+# tips: from tipping_behavior_analysis
 
-def monthly_tip_frequency(v10: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def monthly_tip_frequency(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Mean tip frequency per month, labelled by the month's last day, with
     every month between the first and the last present (NULL when empty).
 
     The month spine is generated from the min and max month with
     ``sequence``, so no month list passes through the driver.
     """
-    v = _windowed(v10, ["trip_date"], as_of_year)
+    v = _windowed(view, ["trip_date"], as_of_year)
     monthly = v.groupBy(cal.month_end("trip_date").alias("month_end")).agg(
         _mean_cents("tip_frequency_percentage")
     )
@@ -284,61 +284,61 @@ def monthly_tip_frequency(v10: DataFrame, as_of_year: int | None = None) -> Data
     return spine.join(monthly, "month_end", "left")
 
 
-def tip_by_borough(v10: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v10, ["pickup_borough"], as_of_year)
+def tip_by_borough(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_borough"], as_of_year)
     return v.groupBy("pickup_borough").agg(_mean_cents("avg_tip_percentage"))
 
 
-def tip_hour_borough_pivot(v10: DataFrame, boroughs: list[str], as_of_year: int | None = None) -> DataFrame:
+def tip_hour_borough_pivot(view: DataFrame, boroughs: list[str], as_of_year: int | None = None) -> DataFrame:
     """Mean tip percentage, pickup hour rows by pickup borough columns."""
-    v = _windowed(v10, ["pickup_hour", "pickup_borough"], as_of_year)
+    v = _windowed(view, ["pickup_hour", "pickup_borough"], as_of_year)
     c = cents("avg_tip_percentage")
     return v.groupBy("pickup_hour").pivot("pickup_borough", boroughs).agg(
         (F.sum(c).cast("double") / (F.count(c) * F.lit(100)).cast("double"))
     )
 
 
-# ------------------------------------------------------------- charges (V11)
+# charges: from additional_charges_revenue
 
 CHARGES = ["total_MTA_tax", "total_congestion_surcharge", "total_airport_fees"]
 
 
-def daily_charge_components(v11: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v11, ["trip_date"], as_of_year)
+def daily_charge_components(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date"], as_of_year)
     filled = v.select("trip_date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CHARGES])
     return filled.unpivot(["trip_date"], CHARGES, "charge", "amount")
 
 
-# ------------------------------------------------------------ airports (V13)
+# airports: from airport_trips_analysis
 
-def airport_volume(v13: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v13, ["airport"], as_of_year)
+def airport_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["airport"], as_of_year)
     return v.groupBy("airport").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
-def airport_daily_trend(v13: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v13, ["trip_date", "airport"], as_of_year)
+def airport_daily_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date", "airport"], as_of_year)
     return v.select("trip_date", "airport", "total_trips")
 
 
-def airport_fare_vs_distance(v13: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v13, ["trip_date", "airport"], as_of_year)
+def airport_fare_vs_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["trip_date", "airport"], as_of_year)
     return v.select("trip_date", "airport", "avg_distance", "avg_fare", "total_trips")
 
 
-# ---------------------------------------------------------- rate codes (V14)
+# rate codes: from rate_code_analysis
 
-def rate_code_volume(v14: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v14, ["rate_code_description"], as_of_year)
+def rate_code_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["rate_code_description"], as_of_year)
     return v.groupBy("rate_code_description").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
-def borough_rate_mix(v14: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v14, ["pickup_borough", "rate_code_description"], as_of_year)
+def borough_rate_mix(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["pickup_borough", "rate_code_description"], as_of_year)
     return v.groupBy("pickup_borough", "rate_code_description").agg(_sum_long("total_trips"))
 
 
-def rate_code_fare_distribution(v14: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def rate_code_fare_distribution(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Box-plot statistics of the view's mean totals per rate description.
 
     Quartiles interpolate linearly between sorted values (position p*(n-1));
@@ -346,7 +346,7 @@ def rate_code_fare_distribution(v14: DataFrame, as_of_year: int | None = None) -
     and outliers are counted.  The groups are view rows (months x boroughs x
     codes), so the exact percentile's per-group buffer stays small.
     """
-    v = _windowed(v14, ["rate_code_description"], as_of_year).where(F.col("avg_fare").isNotNull())
+    v = _windowed(view, ["rate_code_description"], as_of_year).where(F.col("avg_fare").isNotNull())
     stats = v.groupBy("rate_code_description").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("avg_fare", [0.25, 0.5, 0.75]).alias("_q"),
@@ -367,16 +367,16 @@ def rate_code_fare_distribution(v14: DataFrame, as_of_year: int | None = None) -
     )
 
 
-# ------------------------------------------------------------ duration (V15)
+# duration: from trip_duration_analysis
 
-def monthly_duration(v15: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    v = _windowed(v15, ["year", "month"], as_of_year)
+def monthly_duration(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    v = _windowed(view, ["year", "month"], as_of_year)
     return v.groupBy("year", "month").agg(_mean_cents("avg_trip_duration_min"))
 
 
-def weekday_duration(v15: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def weekday_duration(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Mean duration per English day name, Monday first."""
-    v = _windowed(v15, ["year", "month", "day"], as_of_year)
+    v = _windowed(view, ["year", "month", "day"], as_of_year)
     d = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
     dated = v.select(d.alias("_d"), "avg_trip_duration_min")
     agg = dated.groupBy(F.weekday("_d").alias("_order"), F.date_format("_d", "EEEE").alias("day_of_week")).agg(
