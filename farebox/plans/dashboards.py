@@ -4,10 +4,15 @@ Each view is computed once from the clean trips and written as a table;
 every report is then rolled up from its view's *written* table, which is
 small (one row per date and group), so the trip data is scanned once per
 view and never again for the reports.
+
+Views are independent jobs, as are reports, so they are submitted from a
+few threads at once: Spark schedules their tasks side by side, which keeps
+the cluster busy while a small job waits on its last task.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,29 +29,41 @@ REPORT_NAMESPACE = "dashboard_reports"
 
 
 def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_of_year: int | None = None,
-            weekend_days=(1, 7)) -> DataFrame:
+            weekend_days=(1, 7), parallel_jobs: int = 4) -> DataFrame:
     """Write all views and reports; return (namespace, table_name, rows) per table written."""
-    spark = warehouse.spark
     last = current_year() if as_of_year is None else as_of_year
-    written = {}
-    for name in V.VIEWS:
-        view = V.build_view(name, clean_trips, zones)
-        written[name] = warehouse.replace(view, VIEW_NAMESPACE, name)
-    reports = {}
-    for name, (fn, view_name) in R.REPORTS.items():
-        view = written[view_name]
-        if name in R.UNWINDOWED:
-            out = fn(view)
-        elif name == "revenue_by_granularity":
-            out = fn(view, as_of_year=last, weekend_days=weekend_days)
-        else:
-            out = fn(view, as_of_year=last)
-        reports[name] = warehouse.replace(out, REPORT_NAMESPACE, name)
+    warehouse.create_namespace(VIEW_NAMESPACE)
+    warehouse.create_namespace(REPORT_NAMESPACE)
+
+    def run_all(tasks: dict) -> dict:
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            futures = {name: pool.submit(task) for name, task in tasks.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    written = run_all({
+        name: (lambda name=name: warehouse.replace(V.build_view(name, clean_trips, zones), VIEW_NAMESPACE, name))
+        for name in V.VIEWS
+    })
+
     boroughs = sorted(r["Borough"] for r in zones.select("Borough").distinct().collect() if r["Borough"] is not None)
-    for name, (fn, view_name) in R.BOROUGH_PIVOTS.items():
-        view = written[view_name]
-        out = fn(view, boroughs) if name == "hour_borough_pivot" else fn(view, boroughs, as_of_year=last)
-        reports[name] = warehouse.replace(out, REPORT_NAMESPACE, name)
+
+    def report(name: str) -> DataFrame:
+        if name in R.BOROUGH_PIVOTS:
+            fn, view_name = R.BOROUGH_PIVOTS[name]
+            view = written[view_name]
+            out = fn(view, boroughs) if name == "hour_borough_pivot" else fn(view, boroughs, as_of_year=last)
+        else:
+            fn, view_name = R.REPORTS[name]
+            view = written[view_name]
+            if name in R.UNWINDOWED:
+                out = fn(view)
+            elif name == "revenue_by_granularity":
+                out = fn(view, as_of_year=last, weekend_days=weekend_days)
+            else:
+                out = fn(view, as_of_year=last)
+        return warehouse.replace(out, REPORT_NAMESPACE, name)
+
+    reports = run_all({name: (lambda name=name: report(name)) for name in list(R.REPORTS) + list(R.BOROUGH_PIVOTS)})
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(ns).alias("namespace"), F.lit(name).alias("table_name"), "rows"
