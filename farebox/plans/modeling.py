@@ -155,7 +155,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, name: str = "roundtrip
     first), load it by name, and predict the test rows with both copies."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
     store = model_store(warehouse)
-    model = _train_trees(spark, tables_dir, "boosted_trees", BOOSTED_TREES, 10_000)
+    model = boosted_trees_model(spark, tables_dir)
     store.save(name, model)
     store.save(name, model)
     loaded = store.load(name)
@@ -175,21 +175,34 @@ CANDIDATES = {
 }
 
 
-def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def select_best_model(spark: SparkSession, tables_dir: str, parallelism: int = 3) -> DataFrame:
     """Fit each candidate on the training rows, score it on the validation
-    rows, store the one with the lowest validation RMSE as 'best_model'."""
+    rows, store the one with the lowest validation RMSE as 'best_model'.
+
+    Candidates are fitted from ``parallelism`` threads at once, as MLlib's
+    own model search does: each fit is a series of Spark jobs, and running
+    a few side by side keeps the cluster busy between their stages.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     warehouse = Warehouse.for_tables(spark, tables_dir)
     train = split_rows(spark, tables_dir, "train").cache()
     validation = split_rows(spark, tables_dir, "validation")
-    results, fitted = [], {}
-    for name, (kind, params) in CANDIDATES.items():
+
+    def fit_and_score(name):
+        kind, params = CANDIDATES[name]
         model = M.fit(kind, train, **params)
-        pred = M.predict(model, validation)
         err = F.col("total_amount") - F.col(M.PREDICTION)
-        row = pred.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")).first()
-        results.append((name, float(row["rmse"]), float(row["mae"])))
-        fitted[name] = model
+        row = M.predict(model, validation).agg(
+            F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")
+        ).first()
+        return name, float(row["rmse"]), float(row["mae"]), model
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scored = list(pool.map(fit_and_score, CANDIDATES))
     train.unpersist()
+    results = [(n, rmse, mae) for n, rmse, mae, _ in scored]
+    fitted = {n: m for n, _, _, m in scored}
     best = min(results, key=lambda r: (r[1], r[0]))[0]
     model_store(warehouse).save(BEST, fitted[best])
     rows = [(n, rmse, mae, n == best) for n, rmse, mae in results]
