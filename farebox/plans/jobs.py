@@ -311,3 +311,22 @@ def fare_quantiles_approx(spark, tables_dir, accuracy: int = 10_000):
         "pickup_borough", "trips", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"),
     )
+
+
+# -------------------------------------------------------- scans and publishing
+
+def scan_trips_parquet(spark, tables_dir):
+    """The raw trip table as stored, schema taken from the files."""
+    return read_trips(spark, tables_dir)
+
+
+def publish_views(spark, tables_dir):
+    """Register every view over the folder's clean trips under its name, then
+    read each back through SQL by that name: one row per view with its row count."""
+    from functools import reduce
+
+    V.publish_views(clean_trips_of(spark, tables_dir), read_zones(spark, tables_dir))
+    counts = [
+        spark.sql(f"SELECT '{name}' AS view_name, count(*) AS view_rows FROM `{name}`") for name in V.VIEWS
+    ]
+    return reduce(DataFrame.unionByName, counts)

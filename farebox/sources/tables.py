@@ -26,3 +26,24 @@ def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone lookup table."""
     return read_table(spark, tables_dir, "taxi_zones")
+
+
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from a quoted CSV file with a header, in the declared schema.
+
+    Strings such as 'N/A' and 'Unknown' stay strings, and names keep their
+    spaces and letter case; only an empty field is NULL.
+    """
+    from farebox.schema import ZONE_SCHEMA
+
+    return (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("mode", "FAILFAST")
+        .schema(ZONE_SCHEMA)
+        .csv(path)
+    )
