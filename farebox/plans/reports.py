@@ -188,8 +188,8 @@ def revenue_by_granularity(view: DataFrame, as_of_year: int | None = None, weeke
 
     Each view row is tagged with its day types ('all' and one of the other
     two) and its four periods, then summed once.  ``weekend_days`` uses 1
-    Sunday .. 7 Saturday; ``(5, 6)`` reproduces a chart that meant Saturday
-    and Sunday but tested Thursday and Friday.
+    Sunday .. 7 Saturday: the default ``(1, 7)`` is Saturday and Sunday;
+    ``(5, 6)`` would select Thursday and Friday.
     """
     v = _windowed(view, ["trip_date"], as_of_year)
     is_weekend = F.col("weekday").isin(*weekend_days)
