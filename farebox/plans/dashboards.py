@@ -1,9 +1,10 @@
 """Refresh every dashboard table in one run.
 
 Each view is computed once from the clean trips and written as a table;
-every report is then rolled up from its view's *written* table, which is
-small (one row per date and group), so the trip data is scanned once per
-view and never again for the reports.
+views that share a grain are projections of one aggregation, computed once
+and checkpointed, so the trips are scanned nine times for fourteen views.
+Every report is then rolled up from its view's *written* table, which is
+small (one row per date and group), so reports never scan trips.
 
 Views are independent jobs, as are reports, so they are submitted from a
 few threads at once: Spark schedules their tasks side by side, which keeps
@@ -22,6 +23,7 @@ from farebox.operators.cleaning import clean, current_year
 from farebox.plans import reports as R
 from farebox.plans import views as V
 from farebox.sources.tables import read_trips, read_zones
+from farebox.session import ensure_checkpoint_dir
 from farebox.sources.warehouse import Warehouse
 
 VIEW_NAMESPACE = "views_fordashboard"
@@ -32,6 +34,7 @@ def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_o
             weekend_days=(1, 7), parallel_jobs: int = 4) -> DataFrame:
     """Write all views and reports; return (namespace, table_name, rows) per table written."""
     last = current_year() if as_of_year is None else as_of_year
+    ensure_checkpoint_dir(warehouse.spark)
     warehouse.create_namespace(VIEW_NAMESPACE)
     warehouse.create_namespace(REPORT_NAMESPACE)
 
@@ -40,10 +43,23 @@ def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_o
             futures = {name: pool.submit(task) for name, task in tasks.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    written = run_all({
+    def grain_views(grain: str) -> dict[str, DataFrame]:
+        # one aggregation per grain, checkpointed, then each of its views is a projection
+        measures_fn, needs_zones, projections = V.GRAINS[grain]
+        measures = measures_fn(clean_trips, zones) if needs_zones else measures_fn(clean_trips)
+        measures = measures.checkpoint(eager=True)
+        return {name: warehouse.replace(project(measures), VIEW_NAMESPACE, name) for name, project in projections.items()}
+
+    shared = {name for _, _, projections in V.GRAINS.values() for name in projections}
+    tasks = {f"grain:{g}": (lambda g=g: grain_views(g)) for g in V.GRAINS}
+    tasks.update({
         name: (lambda name=name: warehouse.replace(V.build_view(name, clean_trips, zones), VIEW_NAMESPACE, name))
         for name in V.VIEWS
+        if name not in shared
     })
+    written = {}
+    for key, result in run_all(tasks).items():
+        written.update(result if key.startswith("grain:") else {key: result})
 
     boroughs = sorted(r["Borough"] for r in zones.select("Borough").distinct().collect() if r["Borough"] is not None)
 

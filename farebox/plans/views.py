@@ -10,41 +10,48 @@ weekday, season) are derived *after* aggregating by date: the shuffle then
 carries one date instead of five keys.  Money is aggregated in whole cents
 (see ``farebox.functions.money``).  Zone names come from a broadcast join
 on zone id; names group as stored, so ids sharing a name merge.
+
+Views that share a grain share one aggregation of "measures":
+
+* per pickup date: ``demand_over_time``, ``total_fare_revenue_over_time``,
+  ``additional_charges_revenue`` (:func:`daily_measures`);
+* per date, pickup hour and borough pair: ``avg_trip_distance_analysis``,
+  ``avg_fare_analysis``, ``tipping_behavior_analysis``
+  (:func:`hourly_borough_measures`);
+* per date and zone pair: ``popular_pickup_dropoff``,
+  ``trip_volume_by_borough`` (:func:`zone_pair_measures`).
+
+A single view reads only the measures it uses (Catalyst prunes the other
+aggregates and, with them, their scan columns); a refresh of all views
+computes each grain once and derives its views from it (see
+:data:`GRAINS`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import calendar as cal
 from farebox.functions import codes
-from farebox.functions.money import cents, rounded_mean, rounded_percentage, round_half_away_ratio
-from farebox.operators.cleaning import card_trips
+from farebox.functions.money import cents, round_half_away_ratio, rounded_mean, rounded_percentage
 from farebox.operators.zones import airport_trips, join_both_zones, join_pickup_zone
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
 
-def _date_parts(df: DataFrame, *parts: str) -> list:
+def _date_parts(*parts: str) -> list:
     """Calendar columns computed from ``trip_date``."""
     d = F.col("trip_date")
-    out = []
-    for p in parts:
-        if p == "year":
-            out.append(cal.year_of(d).alias("year"))
-        elif p == "month":
-            out.append(cal.month_of(d).alias("month"))
-        elif p == "week":
-            out.append(cal.sunday_week(d).alias("week"))
-        elif p == "weekday":
-            out.append(cal.weekday_sunday1(d).alias("weekday"))
-        elif p == "season":
-            out.append(cal.season(cal.month_of(d)).alias("season"))
-        else:
-            raise ValueError(p)
-    return out
+    make = {
+        "year": lambda: cal.year_of(d),
+        "month": lambda: cal.month_of(d),
+        "week": lambda: cal.sunday_week(d),
+        "weekday": lambda: cal.weekday_sunday1(d),
+        "season": lambda: cal.season(cal.month_of(d)),
+    }
+    return [make[p]().alias(p) for p in parts]
 
 
 def _sum_units(col, name: str, scale: int = 100):
@@ -59,222 +66,275 @@ def _mean_r2(name: str, scale: int = 100):
     return rounded_mean(F.col(f"_s_{name}"), F.col(f"_n_{name}"), scale).alias(name)
 
 
-def _drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_s_") or c.startswith("_n_")])
+def _dollars(col: str, scale: int = 100):
+    return F.col(col).cast("double") / F.lit(float(scale))
 
 
-def demand_over_time(trips: DataFrame) -> DataFrame:
-    """Trips per pickup date with year, month, Sunday-based week and weekday."""
-    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date")).agg(F.count(F.lit(1)).alias("total_trips"))
-    return agg.select("trip_date", *_date_parts(agg, "year", "month", "week", "weekday"), "total_trips")
+# ------------------------------------------------------------ per pickup date
 
+REVENUE_COLUMNS = {
+    "total_revenue": "total_amount",
+    "fare_revenue": "fare_amount",
+    "tip_revenue": "tip_amount",
+    "tolls_revenue": "tolls_amount",
+    "congestion_revenue": "congestion_surcharge",
+}
 
-def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup hour and pickup borough and zone name (pickup end only)."""
-    zoned = join_pickup_zone(trips, zones)
-    return (
-        zoned.groupBy(
-            cal.hour_of(PICKUP).alias("pickup_hour"),
-            F.col("pickup_borough").alias("Borough"),
-            F.col("pickup_zone").alias("Zone"),
-        )
-        .agg(F.count(F.lit(1)).alias("total_trips"))
-    )
 
+def daily_measures(trips: DataFrame, scale: int = 100) -> DataFrame:
+    """Trip count and exact cent sums per pickup date.
 
-def popular_pickup_dropoff(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup date and pickup-to-drop-off borough and zone names."""
-    zoned = join_both_zones(trips, zones)
-    names = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
-    agg = zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *names).agg(
-        F.count(F.lit(1)).alias("total_trips")
+    The combined charge (tax + congestion + airport fee) is added per row,
+    so a NULL in any of the three removes that row from the combined sum.
+    """
+    combined = cents("mta_tax", scale) + cents("congestion_surcharge", scale) + cents("airport_fee", scale)
+    return trips.groupBy(cal.trip_date(PICKUP).alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        *[_sum_units(src, out, scale) for out, src in REVENUE_COLUMNS.items()],
+        _sum_units("mta_tax", "mta", scale),
+        _sum_units("airport_fee", "air", scale),
+        F.sum(combined).alias("_s_comb"),
+        F.count(combined).alias("_n_comb"),
     )
-    return agg.select("trip_date", *_date_parts(agg, "year", "month", "week", "weekday"), *names, "total_trips")
 
 
-def avg_trip_distance_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Unrounded mean distance per date, pickup hour and borough pair, with the season."""
-    zoned = join_both_zones(trips, zones)
-    agg = zoned.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        cal.hour_of(PICKUP).alias("pickup_hour"),
-        "pickup_borough",
-        "dropoff_borough",
-    ).agg(_sum_units("trip_distance", "d", scale), _count_of("trip_distance", "d"))
-    mean = F.col("_s_d").cast("double") / (F.col("_n_d") * F.lit(scale)).cast("double")
-    return agg.select(
+def demand_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+    return daily.select("trip_date", *_date_parts("year", "month", "week", "weekday"), "total_trips")
+
+
+def revenue_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+    return daily.select(
         "trip_date",
-        *_date_parts(agg, "year", "month", "season"),
-        "pickup_hour",
-        "pickup_borough",
-        "dropoff_borough",
-        F.when(F.col("_n_d") > 0, mean).alias("avg_trip_distance"),
+        *_date_parts("year", "month", "week", "weekday"),
+        *[_dollars(f"_s_{out}", scale).alias(out) for out in REVENUE_COLUMNS],
     )
 
 
-def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
-    """Single versus multiple passenger trips per date, with the season."""
-    agg = trips.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        codes.passenger_category("passenger_count").alias("passenger_category"),
-    ).agg(F.count(F.lit(1)).alias("total_trips"))
-    return agg.select(
-        "trip_date", *_date_parts(agg, "year", "month", "season"), "passenger_category", "total_trips"
+def charges_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+    return daily.select(
+        "trip_date",
+        *_date_parts("year", "month"),
+        "total_trips",
+        _dollars("_s_mta", scale).alias("total_MTA_tax"),
+        _dollars("_s_congestion_revenue", scale).alias("total_congestion_surcharge"),
+        _dollars("_s_air", scale).alias("total_airport_fees"),
+        _dollars("_s_comb", scale).alias("total_additional_revenue"),
+        rounded_mean(F.col("_s_comb"), F.col("_n_comb"), scale).alias("avg_additional_charge_per_trip"),
     )
 
 
-REVENUE_COLUMNS = {
-    "total_revenue": "total_amount",
-    "fare_revenue": "fare_amount",
-    "tip_revenue": "tip_amount",
-    "tolls_revenue": "tolls_amount",
-    "congestion_revenue": "congestion_surcharge",
-}
+def demand_over_time(trips: DataFrame) -> DataFrame:
+    """Trips per pickup date with year, month, Sunday-based week and weekday."""
+    return demand_from_daily(daily_measures(trips))
 
 
 def total_fare_revenue_over_time(trips: DataFrame, scale: int = 100) -> DataFrame:
-    """Unrounded (exact to the cent) revenue sums per pickup date."""
-    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date")).agg(
-        *[_sum_units(src, out, scale) for out, src in REVENUE_COLUMNS.items()]
-    )
-    return agg.select(
-        "trip_date",
-        *_date_parts(agg, "year", "month", "week", "weekday"),
-        *[(F.col(f"_s_{out}").cast("double") / F.lit(float(scale))).alias(out) for out in REVENUE_COLUMNS],
-    )
+    """Unrounded (exact to the cent) revenue sums per pickup date; NULL when all inputs are NULL."""
+    return revenue_from_daily(daily_measures(trips, scale), scale)
 
 
-def avg_fare_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Rounded mean fare, total and distance per date, pickup hour and borough pair."""
+def additional_charges_revenue(trips: DataFrame, scale: int = 100) -> DataFrame:
+    """Daily tax, congestion and airport charge revenue, and their per-row combination."""
+    return charges_from_daily(daily_measures(trips, scale), scale)
+
+
+# ------------------------------------- per date, pickup hour and borough pair
+
+FARE_MEASURES = {
+    "avg_fare_per_trip": "fare_amount",
+    "avg_total_amount_per_trip": "total_amount",
+    "avg_trip_distance": "trip_distance",
+}
+TIP_MEASURES = {"avg_tip_amount": "tip_amount", "avg_total_fare": "total_amount", "avg_fare": "fare_amount"}
+TIP_RATIO_UNITS = 100_000_000
+
+
+def hourly_borough_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Counts and cent sums per date, pickup hour and borough pair.
+
+    Measures over all trips feed the distance and fare views; conditional
+    aggregates over card trips (the only ones with recorded tips) feed the
+    tipping view.  Each card trip's tip share is held in units of 1e-8, so
+    its mean is an exact integer ratio.
+    """
     zoned = join_both_zones(trips, zones)
-    measures = {"avg_fare_per_trip": "fare_amount", "avg_total_amount_per_trip": "total_amount",
-                "avg_trip_distance": "trip_distance"}
-    agg = zoned.groupBy(
+    card = F.col("payment_type") == 1
+    ratio = F.round(
+        F.try_divide(F.col("tip_amount"), F.col("total_amount")) * F.lit(float(TIP_RATIO_UNITS))
+    ).cast("long")
+    tip_parts = []
+    for out, src in TIP_MEASURES.items():
+        on_card = F.when(card, cents(src, scale))
+        tip_parts += [F.sum(on_card).alias(f"_s_{out}"), F.count(on_card).alias(f"_n_{out}")]
+    card_ratio = F.when(card, ratio)
+    return zoned.groupBy(
         cal.trip_date(PICKUP).alias("trip_date"),
         cal.hour_of(PICKUP).alias("pickup_hour"),
         "pickup_borough",
         "dropoff_borough",
     ).agg(
-        *[x for out, src in measures.items() for x in (_sum_units(src, out, scale), _count_of(src, out))],
         F.count(F.lit(1)).alias("total_trips"),
-    )
-    return agg.select(
-        "trip_date",
-        *_date_parts(agg, "year", "month"),
-        "pickup_hour",
-        "pickup_borough",
-        "dropoff_borough",
-        *[_mean_r2(out, scale) for out in measures],
-        "total_trips",
+        *[x for out, src in FARE_MEASURES.items() for x in (_sum_units(src, out, scale), _count_of(src, out))],
+        F.count_if(card).alias("_card_trips"),
+        F.count_if(card & (F.col("tip_amount") > 0)).alias("_card_tipped"),
+        *tip_parts,
+        F.sum(card_ratio).alias("_s_ratio"),
+        F.count(card_ratio).alias("_n_ratio"),
     )
 
 
-def payment_type_trends(trips: DataFrame) -> DataFrame:
-    """Daily trips per payment code and each code's share of the day.
+_HOURLY_KEYS = ["pickup_hour", "pickup_borough", "dropoff_borough"]
 
-    Grouped by the code, labelled afterwards: codes without a label keep a
-    row each with a NULL ``payment_method``.  The daily total is a window
-    over the small aggregated rows, not over trips.
-    """
-    from pyspark.sql import Window
 
-    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date"), "payment_type").agg(
-        F.count(F.lit(1)).alias("total_trips")
+def distance_from_hourly(m: DataFrame, scale: int = 100) -> DataFrame:
+    n = F.col("_n_avg_trip_distance")
+    mean = F.col("_s_avg_trip_distance").cast("double") / (n * F.lit(scale)).cast("double")
+    return m.select(
+        "trip_date",
+        *_date_parts("year", "month", "season"),
+        *_HOURLY_KEYS,
+        F.when(n > 0, mean).alias("avg_trip_distance"),
     )
-    daily = F.sum("total_trips").over(Window.partitionBy("trip_date"))
-    with_daily = agg.withColumn("daily_total_trips", daily)
-    return with_daily.select(
+
+
+def fares_from_hourly(m: DataFrame, scale: int = 100) -> DataFrame:
+    return m.select(
         "trip_date",
-        *_date_parts(with_daily, "year", "month", "week"),
-        codes.payment_method("payment_type").alias("payment_method"),
+        *_date_parts("year", "month"),
+        *_HOURLY_KEYS,
+        *[_mean_r2(out, scale) for out in FARE_MEASURES],
         "total_trips",
-        "daily_total_trips",
-        rounded_percentage(F.col("total_trips"), F.col("daily_total_trips")).alias("payment_percentage"),
     )
 
 
-TIP_RATIO_UNITS = 100_000_000
+def tips_from_hourly(m: DataFrame, scale: int = 100) -> DataFrame:
+    cards = m.where(F.col("_card_trips") > 0)
+    # mean tip share in units of 1e-4, rounded half away; as a percentage that is units / 100
+    share_4dp = round_half_away_ratio(F.col("_s_ratio"), F.col("_n_ratio") * F.lit(TIP_RATIO_UNITS // 10_000))
+    return cards.select(
+        "trip_date",
+        *_date_parts("year", "month"),
+        *_HOURLY_KEYS,
+        F.col("_card_trips").alias("total_trips"),
+        F.col("_card_tipped").alias("tipped_trips"),
+        rounded_percentage(F.col("_card_tipped"), F.col("_card_trips")).alias("tip_frequency_percentage"),
+        *[_mean_r2(out, scale) for out in TIP_MEASURES],
+        (share_4dp.cast("double") / F.lit(100.0)).alias("avg_tip_percentage"),
+    )
+
+
+def avg_trip_distance_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Unrounded mean distance per date, pickup hour and borough pair, with the season."""
+    return distance_from_hourly(hourly_borough_measures(trips, zones, scale), scale)
+
+
+def avg_fare_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Rounded mean fare, total and distance per date, pickup hour and borough pair."""
+    return fares_from_hourly(hourly_borough_measures(trips, zones, scale), scale)
 
 
 def tipping_behavior_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
     """Tip frequency and size of card trips per date, pickup hour and borough pair.
 
     ``avg_tip_percentage`` is the mean of tip / total (NULL where the total
-    is 0) rounded half away to four decimals, then times 100.  Each ratio is
-    held in units of 1e-8 so the mean is an exact integer ratio.
+    is 0) rounded half away to four decimals, then times 100.
     """
-    zoned = join_both_zones(card_trips(trips), zones)
-    ratio = F.round(F.try_divide(F.col("tip_amount"), F.col("total_amount")) * F.lit(float(TIP_RATIO_UNITS))).cast(
-        "long"
-    )
-    measures = {"avg_tip_amount": "tip_amount", "avg_total_fare": "total_amount", "avg_fare": "fare_amount"}
-    agg = zoned.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        cal.hour_of(PICKUP).alias("pickup_hour"),
-        "pickup_borough",
-        "dropoff_borough",
-    ).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
-        *[x for out, src in measures.items() for x in (_sum_units(src, out, scale), _count_of(src, out))],
-        F.sum(ratio).alias("_s_ratio"),
-        F.count(ratio).alias("_n_ratio"),
-    )
-    # mean ratio in units of 1e-4, rounded half away; as a percentage that is units / 100
-    ratio_4dp = round_half_away_ratio(F.col("_s_ratio"), F.col("_n_ratio") * F.lit(TIP_RATIO_UNITS // 10_000))
-    return agg.select(
-        "trip_date",
-        *_date_parts(agg, "year", "month"),
-        "pickup_hour",
-        "pickup_borough",
-        "dropoff_borough",
-        "total_trips",
-        "tipped_trips",
-        rounded_percentage(F.col("tipped_trips"), F.col("total_trips")).alias("tip_frequency_percentage"),
-        *[_mean_r2(out, scale) for out in measures],
-        (ratio_4dp.cast("double") / F.lit(100.0)).alias("avg_tip_percentage"),
-    )
+    return tips_from_hourly(hourly_borough_measures(trips, zones, scale), scale)
 
 
-def additional_charges_revenue(trips: DataFrame, scale: int = 100) -> DataFrame:
-    """Daily tax, congestion and airport charge revenue.
+# --------------------------------------------------- per date and zone pair
 
-    The combined charge is added per row, so a NULL in any of the three
-    removes that row from the combined sum and mean.
-    """
-    combined = cents("mta_tax", scale) + cents("congestion_surcharge", scale) + cents("airport_fee", scale)
-    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        _sum_units("mta_tax", "mta", scale),
-        _sum_units("congestion_surcharge", "cong", scale),
-        _sum_units("airport_fee", "air", scale),
-        F.sum(combined).alias("_s_comb"),
-        F.count(combined).alias("_n_comb"),
+ZONE_NAMES = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
+
+
+def zone_pair_measures(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup date and pickup-to-drop-off borough and zone names."""
+    zoned = join_both_zones(trips, zones)
+    return zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *ZONE_NAMES).agg(
+        F.count(F.lit(1)).alias("total_trips")
     )
 
-    def dollars(c):
-        return (F.col(c).cast("double") / F.lit(float(scale)))
 
-    return agg.select(
-        "trip_date",
-        *_date_parts(agg, "year", "month"),
-        "total_trips",
-        dollars("_s_mta").alias("total_MTA_tax"),
-        dollars("_s_cong").alias("total_congestion_surcharge"),
-        dollars("_s_air").alias("total_airport_fees"),
-        dollars("_s_comb").alias("total_additional_revenue"),
-        rounded_mean(F.col("_s_comb"), F.col("_n_comb"), scale).alias("avg_additional_charge_per_trip"),
+def pairs_from_zone_pairs(m: DataFrame, scale: int = 100) -> DataFrame:
+    return m.select("trip_date", *_date_parts("year", "month", "week", "weekday"), *ZONE_NAMES, "total_trips")
+
+
+def volume_from_zone_pairs(m: DataFrame, scale: int = 100) -> DataFrame:
+    return m.select(
+        "trip_date", *_date_parts("year", "month"),
+        "pickup_borough", "dropoff_borough", "pickup_zone", "dropoff_zone", "total_trips",
     )
 
 
+def popular_pickup_dropoff(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup date and pickup-to-drop-off borough and zone names."""
+    return pairs_from_zone_pairs(zone_pair_measures(trips, zones))
+
+
 def trip_volume_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per date and pickup-to-drop-off borough and zone names."""
+    """Trips per date and pickup-to-drop-off borough and zone names (no week parts)."""
+    return volume_from_zone_pairs(zone_pair_measures(trips, zones))
+
+
+def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
+    """Trips joined to zones at both ends, counted per ``keys`` as ``total_trips``.
+
+    The zone-pair views at a coarser grain: a report that only sums their
+    counts over some of their keys gets the same totals straight from the
+    trips, without first building one row per date and zone pair.
+    """
     zoned = join_both_zones(trips, zones)
-    names = ["pickup_borough", "dropoff_borough", "pickup_zone", "dropoff_zone"]
-    agg = zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *names).agg(
+    calendar = {
+        "trip_date": cal.trip_date(PICKUP),
+        "year": cal.year_of(PICKUP),
+        "month": cal.month_of(PICKUP),
+        "week": cal.sunday_week(PICKUP),
+        "weekday": cal.weekday_sunday1(PICKUP),
+    }
+    cols = [calendar[k].alias(k) if k in calendar else F.col(k) for k in keys]
+    return zoned.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+# ------------------------------------------------------------- other views
+
+def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup hour and pickup borough and zone name (pickup end only)."""
+    zoned = join_pickup_zone(trips, zones)
+    return zoned.groupBy(
+        cal.hour_of(PICKUP).alias("pickup_hour"),
+        F.col("pickup_borough").alias("Borough"),
+        F.col("pickup_zone").alias("Zone"),
+    ).agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
+    """Single versus multiple passenger trips per date, with the season."""
+    agg = trips.groupBy(
+        cal.trip_date(PICKUP).alias("trip_date"),
+        codes.passenger_category("passenger_count").alias("passenger_category"),
+    ).agg(F.count(F.lit(1)).alias("total_trips"))
+    return agg.select("trip_date", *_date_parts("year", "month", "season"), "passenger_category", "total_trips")
+
+
+def payment_type_trends(trips: DataFrame) -> DataFrame:
+    """Daily trips per payment code and each code's share of the day.
+
+    Grouped by the code, labelled afterwards: codes without a label keep a
+    row each with a NULL ``payment_method``.  The daily total is a window
+    over the small aggregated rows (a few codes per date), not over trips.
+    """
+    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date"), "payment_type").agg(
         F.count(F.lit(1)).alias("total_trips")
     )
-    return agg.select("trip_date", *_date_parts(agg, "year", "month"), *names, "total_trips")
+    with_daily = agg.withColumn("daily_total_trips", F.sum("total_trips").over(Window.partitionBy("trip_date")))
+    return with_daily.select(
+        "trip_date",
+        *_date_parts("year", "month", "week"),
+        codes.payment_method("payment_type").alias("payment_method"),
+        "total_trips",
+        "daily_total_trips",
+        rounded_percentage(F.col("total_trips"), F.col("daily_total_trips")).alias("payment_percentage"),
+    )
 
 
 def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
@@ -293,7 +353,7 @@ def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
     )
     return agg.select(
         "trip_date",
-        *_date_parts(agg, "year", "month"),
+        *_date_parts("year", "month"),
         "airport",
         "total_trips",
         _mean_r2("avg_fare", scale),
@@ -334,36 +394,8 @@ def trip_duration_analysis(trips: DataFrame) -> DataFrame:
         cal.day_of_month(PICKUP).alias("day"),
         cal.hour_of(PICKUP).alias("hour"),
     ).agg(F.sum(minutes).alias("_s_min"), F.count(minutes).alias("_n_min"), F.count(F.lit(1)).alias("total_trips"))
-    return agg.select(
-        "year",
-        "month",
-        "day",
-        "hour",
-        (round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)).alias(
-            "avg_trip_duration_min"
-        ),
-        "total_trips",
-    )
-
-
-def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
-    """Trips joined to zones at both ends, counted per ``keys`` as ``total_trips``.
-
-    The zone-pair views (``popular_pickup_dropoff``, ``trip_volume_by_borough``)
-    at a coarser grain: a report that only sums their counts over some of
-    their keys gets the same totals straight from the trips, without first
-    building one row per date and zone pair.
-    """
-    zoned = join_both_zones(trips, zones)
-    calendar = {
-        "trip_date": cal.trip_date(PICKUP),
-        "year": cal.year_of(PICKUP),
-        "month": cal.month_of(PICKUP),
-        "week": cal.sunday_week(PICKUP),
-        "weekday": cal.weekday_sunday1(PICKUP),
-    }
-    cols = [calendar[k].alias(k) if k in calendar else F.col(k) for k in keys]
-    return zoned.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_trips"))
+    mean = round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)
+    return agg.select("year", "month", "day", "hour", mean.alias("avg_trip_duration_min"), "total_trips")
 
 
 # View name -> (function, needs zones)
@@ -384,6 +416,23 @@ VIEWS = {
     "trip_duration_analysis": (trip_duration_analysis, False),
 }
 
+# Shared grains: name -> (measures function, needs zones, {view: projection of the measures})
+GRAINS = {
+    "daily": (daily_measures, False, {
+        "demand_over_time": demand_from_daily,
+        "total_fare_revenue_over_time": revenue_from_daily,
+        "additional_charges_revenue": charges_from_daily,
+    }),
+    "hourly_borough": (hourly_borough_measures, True, {
+        "avg_trip_distance_analysis": distance_from_hourly,
+        "avg_fare_analysis": fares_from_hourly,
+        "tipping_behavior_analysis": tips_from_hourly,
+    }),
+    "zone_pair": (zone_pair_measures, True, {
+        "popular_pickup_dropoff": pairs_from_zone_pairs,
+        "trip_volume_by_borough": volume_from_zone_pairs,
+    }),
+}
 
 # The order each view is presented in; applied only at the outermost step,
 # never under a report that aggregates the view again.
