@@ -11,15 +11,23 @@ carries one date instead of five keys.  Money is aggregated in whole cents
 (see ``farebox.functions.money``).  Zone names come from a broadcast join
 on zone id; names group as stored, so ids sharing a name merge.
 
-Views that share a grain share one aggregation of "measures":
-
-* per pickup date: ``demand_over_time``, ``total_fare_revenue_over_time``,
-  ``additional_charges_revenue`` (:func:`daily_measures`);
-* per date, pickup hour and borough pair: ``avg_trip_distance_analysis``,
-  ``avg_fare_analysis``, ``tipping_behavior_analysis``
-  (:func:`hourly_borough_measures`);
-* per date and zone pair: ``popular_pickup_dropoff``,
-  ``trip_volume_by_borough`` (:func:`zone_pair_measures`).
+Every view is a projection or small roll-up of one of four aggregations of
+"measures" (counts and exact sums), one per grain:
+
+* :func:`trip_cube`, per pickup date, hour, payment code and rider category:
+  ``demand_over_time``, ``passenger_trends_by_season``,
+  ``total_fare_revenue_over_time``, ``payment_type_trends``,
+  ``additional_charges_revenue``, ``trip_duration_analysis``;
+* :func:`hourly_borough_measures`, per date, pickup hour and borough pair:
+  ``avg_trip_distance_analysis``, ``avg_fare_analysis``,
+  ``tipping_behavior_analysis``;
+* :func:`zone_pair_measures`, per date and zone pair:
+  ``popular_pickup_dropoff``, ``trip_volume_by_borough``,
+  ``airport_trips_analysis``;
+* :func:`pickup_measures`, per date, hour, pickup zone and rate code:
+  ``peak_hours_by_zone``, ``rate_code_analysis``.
+
+Roll-ups from a grain only add measures, so they are exact.
 
 A single view reads only the measures it uses (Catalyst prunes the other
 aggregates and, with them, their scan columns); a refresh of all views
@@ -81,28 +89,50 @@ REVENUE_COLUMNS = {
 }
 
 
-def daily_measures(trips: DataFrame, scale: int = 100) -> DataFrame:
-    """Trip count and exact cent sums per pickup date.
+def trip_cube(trips: DataFrame, scale: int = 100) -> DataFrame:
+    """Counts and exact sums per pickup date, hour, payment code and rider category.
 
-    The combined charge (tax + congestion + airport fee) is added per row,
-    so a NULL in any of the three removes that row from the combined sum.
+    At most a few hundred rows per date, whatever the trip count, so the
+    views built from it roll up tiny inputs.  The combined charge (tax +
+    congestion + airport fee) is added per row, so a NULL in any of the
+    three removes that row from the combined sum; durations are whole
+    minutes, truncated toward zero.
     """
     combined = cents("mta_tax", scale) + cents("congestion_surcharge", scale) + cents("airport_fee", scale)
-    return trips.groupBy(cal.trip_date(PICKUP).alias("trip_date")).agg(
+    minutes = cal.whole_minutes(PICKUP, DROPOFF)
+    return trips.groupBy(
+        cal.trip_date(PICKUP).alias("trip_date"),
+        cal.hour_of(PICKUP).alias("pickup_hour"),
+        "payment_type",
+        codes.passenger_category("passenger_count").alias("passenger_category"),
+    ).agg(
         F.count(F.lit(1)).alias("total_trips"),
         *[_sum_units(src, out, scale) for out, src in REVENUE_COLUMNS.items()],
         _sum_units("mta_tax", "mta", scale),
         _sum_units("airport_fee", "air", scale),
         F.sum(combined).alias("_s_comb"),
         F.count(combined).alias("_n_comb"),
+        F.sum(minutes).alias("_s_min"),
+        F.count(minutes).alias("_n_min"),
     )
 
 
-def demand_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+def _roll_up(m: DataFrame, keys: list, measures: list[str]) -> DataFrame:
+    """Sum ``measures`` of a grain over ``keys``: exact, since the measures are counts and sums."""
+    return m.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+
+
+_DAILY_MEASURES = ["total_trips"] + [f"_s_{out}" for out in REVENUE_COLUMNS] + [
+    "_s_mta", "_s_air", "_s_comb", "_n_comb"]
+
+
+def demand_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    daily = _roll_up(cube, ["trip_date"], ["total_trips"])
     return daily.select("trip_date", *_date_parts("year", "month", "week", "weekday"), "total_trips")
 
 
-def revenue_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+def revenue_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    daily = _roll_up(cube, ["trip_date"], [f"_s_{out}" for out in REVENUE_COLUMNS])
     return daily.select(
         "trip_date",
         *_date_parts("year", "month", "week", "weekday"),
@@ -110,7 +140,8 @@ def revenue_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
     )
 
 
-def charges_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
+def charges_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    daily = _roll_up(cube, ["trip_date"], _DAILY_MEASURES)
     return daily.select(
         "trip_date",
         *_date_parts("year", "month"),
@@ -125,17 +156,17 @@ def charges_from_daily(daily: DataFrame, scale: int = 100) -> DataFrame:
 
 def demand_over_time(trips: DataFrame) -> DataFrame:
     """Trips per pickup date with year, month, Sunday-based week and weekday."""
-    return demand_from_daily(daily_measures(trips))
+    return demand_from_cube(trip_cube(trips))
 
 
 def total_fare_revenue_over_time(trips: DataFrame, scale: int = 100) -> DataFrame:
     """Unrounded (exact to the cent) revenue sums per pickup date; NULL when all inputs are NULL."""
-    return revenue_from_daily(daily_measures(trips, scale), scale)
+    return revenue_from_cube(trip_cube(trips, scale), scale)
 
 
 def additional_charges_revenue(trips: DataFrame, scale: int = 100) -> DataFrame:
     """Daily tax, congestion and airport charge revenue, and their per-row combination."""
-    return charges_from_daily(daily_measures(trips, scale), scale)
+    return charges_from_cube(trip_cube(trips, scale), scale)
 
 
 # ------------------------------------- per date, pickup hour and borough pair
@@ -247,11 +278,16 @@ def tipping_behavior_analysis(trips: DataFrame, zones: DataFrame, scale: int = 1
 ZONE_NAMES = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
 
 
-def zone_pair_measures(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup date and pickup-to-drop-off borough and zone names."""
+def zone_pair_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Trips and exact total and distance sums per pickup date and
+    pickup-to-drop-off borough and zone names."""
     zoned = join_both_zones(trips, zones)
     return zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *ZONE_NAMES).agg(
-        F.count(F.lit(1)).alias("total_trips")
+        F.count(F.lit(1)).alias("total_trips"),
+        _sum_units("total_amount", "avg_fare", scale),
+        _count_of("total_amount", "avg_fare"),
+        _sum_units("trip_distance", "avg_distance", scale),
+        _count_of("trip_distance", "avg_distance"),
     )
 
 
@@ -297,35 +333,73 @@ def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> Dat
 
 # ------------------------------------------------------------- other views
 
-def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup hour and pickup borough and zone name (pickup end only)."""
+def pickup_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Trips and exact total sums per pickup date, hour, pickup borough and
+    zone name and rate code, for trips whose pickup zone is known (the
+    drop-off end is not joined)."""
     zoned = join_pickup_zone(trips, zones)
     return zoned.groupBy(
+        cal.trip_date(PICKUP).alias("trip_date"),
         cal.hour_of(PICKUP).alias("pickup_hour"),
-        F.col("pickup_borough").alias("Borough"),
-        F.col("pickup_zone").alias("Zone"),
-    ).agg(F.count(F.lit(1)).alias("total_trips"))
+        "pickup_borough",
+        "pickup_zone",
+        "RatecodeID",
+    ).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        _sum_units("total_amount", "avg_fare", scale),
+        _count_of("total_amount", "avg_fare"),
+    )
 
 
-def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
-    """Single versus multiple passenger trips per date, with the season."""
-    agg = trips.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        codes.passenger_category("passenger_count").alias("passenger_category"),
-    ).agg(F.count(F.lit(1)).alias("total_trips"))
+def peaks_from_pickups(m: DataFrame, scale: int = 100) -> DataFrame:
+    return _roll_up(
+        m,
+        ["pickup_hour", F.col("pickup_borough").alias("Borough"), F.col("pickup_zone").alias("Zone")],
+        ["total_trips"],
+    )
+
+
+def rates_from_pickups(m: DataFrame, scale: int = 100) -> DataFrame:
+    d = F.col("trip_date")
+    agg = _roll_up(
+        m,
+        [cal.year_of(d).alias("year"), cal.month_of(d).alias("month"), "pickup_borough",
+         F.col("RatecodeID").alias("RateCodeID")],
+        ["total_trips", "_s_avg_fare", "_n_avg_fare"],
+    )
+    return agg.select(
+        "year",
+        "month",
+        "pickup_borough",
+        "RateCodeID",
+        codes.rate_code_description("RateCodeID").alias("rate_code_description"),
+        "total_trips",
+        _mean_r2("avg_fare", scale),
+    )
+
+
+def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup hour and pickup borough and zone name (pickup end only)."""
+    return peaks_from_pickups(pickup_measures(trips, zones))
+
+
+def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Monthly trips and rounded mean total per pickup borough and rate code (pickup end only)."""
+    return rates_from_pickups(pickup_measures(trips, zones, scale), scale)
+
+
+def passengers_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    agg = _roll_up(cube, ["trip_date", "passenger_category"], ["total_trips"])
     return agg.select("trip_date", *_date_parts("year", "month", "season"), "passenger_category", "total_trips")
 
 
-def payment_type_trends(trips: DataFrame) -> DataFrame:
-    """Daily trips per payment code and each code's share of the day.
+def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
+    """Single versus multiple passenger trips per date, with the season."""
+    return passengers_from_cube(trip_cube(trips))
 
-    Grouped by the code, labelled afterwards: codes without a label keep a
-    row each with a NULL ``payment_method``.  The daily total is a window
-    over the small aggregated rows (a few codes per date), not over trips.
-    """
-    agg = trips.groupBy(cal.trip_date(PICKUP).alias("trip_date"), "payment_type").agg(
-        F.count(F.lit(1)).alias("total_trips")
-    )
+
+def payments_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    agg = _roll_up(cube, ["trip_date", "payment_type"], ["total_trips"])
     with_daily = agg.withColumn("daily_total_trips", F.sum("total_trips").over(Window.partitionBy("trip_date")))
     return with_daily.select(
         "trip_date",
@@ -337,19 +411,39 @@ def payment_type_trends(trips: DataFrame) -> DataFrame:
     )
 
 
-def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
-                           airports=codes.AIRPORT_ZONES) -> DataFrame:
-    """Daily trips per airport with rounded mean total and distance."""
-    zoned = airport_trips(join_both_zones(trips, zones), airports)
-    agg = zoned.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        codes.airport_of("pickup_zone", "dropoff_zone", airports).alias("airport"),
-    ).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        _sum_units("total_amount", "avg_fare", scale),
-        _count_of("total_amount", "avg_fare"),
-        _sum_units("trip_distance", "avg_distance", scale),
-        _count_of("trip_distance", "avg_distance"),
+def payment_type_trends(trips: DataFrame) -> DataFrame:
+    """Daily trips per payment code and each code's share of the day.
+
+    Grouped by the code, labelled afterwards: codes without a label keep a
+    row each with a NULL ``payment_method``.  The daily total is a window
+    over the small aggregated rows (a few codes per date), not over trips.
+    """
+    return payments_from_cube(trip_cube(trips))
+
+
+def durations_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
+    d = F.col("trip_date")
+    agg = _roll_up(
+        cube,
+        [cal.year_of(d).alias("year"), cal.month_of(d).alias("month"), cal.day_of_month(d).alias("day"),
+         F.col("pickup_hour").alias("hour")],
+        ["_s_min", "_n_min", "total_trips"],
+    )
+    mean = round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)
+    return agg.select("year", "month", "day", "hour", mean.alias("avg_trip_duration_min"), "total_trips")
+
+
+def trip_duration_analysis(trips: DataFrame) -> DataFrame:
+    """Mean whole-minute duration per pickup year, month, day and hour."""
+    return durations_from_cube(trip_cube(trips))
+
+
+def airports_from_zone_pairs(m: DataFrame, scale: int = 100, airports=codes.AIRPORT_ZONES) -> DataFrame:
+    # a filter on group keys: Catalyst applies it below the zone-pair aggregation
+    agg = _roll_up(
+        airport_trips(m, airports),
+        ["trip_date", codes.airport_of("pickup_zone", "dropoff_zone", airports).alias("airport")],
+        ["total_trips", "_s_avg_fare", "_n_avg_fare", "_s_avg_distance", "_n_avg_distance"],
     )
     return agg.select(
         "trip_date",
@@ -361,41 +455,11 @@ def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
     )
 
 
-def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Monthly trips and rounded mean total per pickup borough and rate code."""
-    zoned = join_pickup_zone(trips, zones)
-    agg = zoned.groupBy(
-        cal.year_of(PICKUP).alias("year"),
-        cal.month_of(PICKUP).alias("month"),
-        "pickup_borough",
-        F.col("RatecodeID").alias("RateCodeID"),
-    ).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        _sum_units("total_amount", "avg_fare", scale),
-        _count_of("total_amount", "avg_fare"),
-    )
-    return agg.select(
-        "year",
-        "month",
-        "pickup_borough",
-        "RateCodeID",
-        codes.rate_code_description("RateCodeID").alias("rate_code_description"),
-        "total_trips",
-        _mean_r2("avg_fare", scale),
-    )
-
-
-def trip_duration_analysis(trips: DataFrame) -> DataFrame:
-    """Mean whole-minute duration per pickup year, month, day and hour."""
-    minutes = cal.whole_minutes(PICKUP, DROPOFF)
-    agg = trips.groupBy(
-        cal.year_of(PICKUP).alias("year"),
-        cal.month_of(PICKUP).alias("month"),
-        cal.day_of_month(PICKUP).alias("day"),
-        cal.hour_of(PICKUP).alias("hour"),
-    ).agg(F.sum(minutes).alias("_s_min"), F.count(minutes).alias("_n_min"), F.count(F.lit(1)).alias("total_trips"))
-    mean = round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)
-    return agg.select("year", "month", "day", "hour", mean.alias("avg_trip_duration_min"), "total_trips")
+def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
+                           airports=codes.AIRPORT_ZONES) -> DataFrame:
+    """Daily trips per airport (first of JFK, LaGuardia, Newark at either end)
+    with rounded mean total and distance."""
+    return airports_from_zone_pairs(zone_pair_measures(trips, zones, scale), scale, airports)
 
 
 # View name -> (function, needs zones)
@@ -416,12 +480,15 @@ VIEWS = {
     "trip_duration_analysis": (trip_duration_analysis, False),
 }
 
-# Shared grains: name -> (measures function, needs zones, {view: projection of the measures})
+# Grains: name -> (measures function, needs zones, {view: projection of the measures})
 GRAINS = {
-    "daily": (daily_measures, False, {
-        "demand_over_time": demand_from_daily,
-        "total_fare_revenue_over_time": revenue_from_daily,
-        "additional_charges_revenue": charges_from_daily,
+    "trip_cube": (trip_cube, False, {
+        "demand_over_time": demand_from_cube,
+        "passenger_trends_by_season": passengers_from_cube,
+        "total_fare_revenue_over_time": revenue_from_cube,
+        "payment_type_trends": payments_from_cube,
+        "additional_charges_revenue": charges_from_cube,
+        "trip_duration_analysis": durations_from_cube,
     }),
     "hourly_borough": (hourly_borough_measures, True, {
         "avg_trip_distance_analysis": distance_from_hourly,
@@ -431,6 +498,11 @@ GRAINS = {
     "zone_pair": (zone_pair_measures, True, {
         "popular_pickup_dropoff": pairs_from_zone_pairs,
         "trip_volume_by_borough": volume_from_zone_pairs,
+        "airport_trips_analysis": airports_from_zone_pairs,
+    }),
+    "pickup": (pickup_measures, True, {
+        "peak_hours_by_zone": peaks_from_pickups,
+        "rate_code_analysis": rates_from_pickups,
     }),
 }
 
