@@ -130,6 +130,9 @@ def listing_of_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Uses the ``binaryFile`` source without its ``content`` column, so file
     bodies are never read; listing runs in parallel for large folders.
+    Hidden objects (names starting with '_' or '.', such as ``_SUCCESS``
+    markers and checksum files) are skipped, as by every Spark file source;
+    they are never trip files.
     """
     return (
         spark.read.format("binaryFile")

@@ -156,3 +156,25 @@ def test_clean_rule_drops_nulls_zeros_and_voided(spark):
 
     out = clean(L.conform(_current_layout(spark, rows)))
     assert sorted(r["payment_type"] for r in out.collect()) == [0, 1]
+
+
+def test_listing_a_real_folder_and_reading_footers(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # made-up landing folder: one current file, one legacy file, a marker and a note
+    (tmp_path / "trips" / "2021").mkdir(parents=True)
+    pq.write_table(pa.table({"file_col": [1]}), tmp_path / "trips" / "yellow_tripdata_2025-01.parquet")
+    pq.write_table(pa.table({"passenger_count": pa.array([1], pa.int64())}),
+                   tmp_path / "trips" / "2021" / "yellow_tripdata_2021-01.parquet")
+    (tmp_path / "trips" / "_SUCCESS").write_bytes(b"")
+    (tmp_path / "trips" / "readme.txt").write_text("notes")
+    listing = L.listing_of_folder(spark, str(tmp_path))
+    # hidden objects (names starting with '_' or '.') are not listed
+    assert listing.count() == 3
+    names = sorted(r[0] for r in L.list_source_files(listing).collect())
+    assert names == ["yellow_tripdata_2021-01.parquet", "yellow_tripdata_2025-01.parquet"]
+    footers = L.footer_columns(spark, L.trip_files(listing)).collect()
+    got = sorted((r["file_path"].rsplit("/", 1)[-1], r["column_name"], r["found_type"]) for r in footers)
+    assert got == [("yellow_tripdata_2021-01.parquet", "passenger_count", "bigint"),
+                   ("yellow_tripdata_2025-01.parquet", "file_col", "bigint")]
