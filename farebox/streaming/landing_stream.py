@@ -37,7 +37,14 @@ log = logging.getLogger("farebox.stream")
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
-    """Load the new trip files among ``batch``'s paths; return the names loaded."""
+    """Load the new trip files among ``batch``'s paths and bring the clean
+    table up to date for every trip file of the batch; return the names loaded.
+
+    The clean update covers the batch's files that are in the raw table
+    now, not only those loaded by this call: a batch replayed after a
+    failure between the two writes finds its files loaded already and still
+    completes their clean partitions (rewriting a partition is idempotent).
+    """
     spark = warehouse.spark
     listed = L.trip_files(batch.select("path"))
     raw = elt.raw_table(warehouse)
@@ -59,8 +66,13 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
         log.info("Loaded %d new file(s): %s", len(names), ", ".join(names))
     if not warehouse.has(CLEAN_NAMESPACE, CLEAN_TABLE):
         elt.rebuild_clean_table(warehouse)
-    elif names:
-        elt.update_clean_table(warehouse, names)
+        return names
+    in_raw = listed.select("source_file").distinct().join(
+        L.loaded_source_files(elt.raw_table(warehouse)), "source_file", "left_semi"
+    )
+    to_clean = sorted(r["source_file"] for r in in_raw.collect())
+    if to_clean:
+        elt.update_clean_table(warehouse, to_clean)
     return names
 
 

@@ -77,3 +77,25 @@ def test_stream_loads_new_files_once_and_resumes(spark):
     later = run_landing_stream(spark, landing, warehouse)
     assert elt.raw_table(warehouse).count() == 20
     assert later.count() == 18
+
+
+def test_replayed_batch_completes_the_clean_table(spark):
+    """A batch whose raw write landed but whose clean update did not is completed on replay."""
+    from farebox.sources.warehouse import CLEAN_NAMESPACE, CLEAN_TABLE
+    from farebox.streaming.landing_stream import load_batch
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    path = os.path.join(root, "landing", "trips", "yellow_tripdata_2025-01.parquet")
+    _write(path, 4)
+    warehouse = Warehouse.fresh(spark, "test-replay")
+    seed = L.conform(spark.read.parquet(path).withColumn("file_path", F.lit("x/yellow_tripdata_2024-12.parquet")))
+    elt.create_raw_table(warehouse, seed)
+    elt.rebuild_clean_table(warehouse)
+    batch = spark.createDataFrame([("file:" + path,)], "path string")
+    # first attempt: the raw partition is written, then the run stops before the clean update
+    elt.incremental_load(warehouse, batch.selectExpr("path", "0L AS size_bytes", "current_timestamp() AS modified_at"),
+                         [spark.read.parquet(path).withColumn("file_path", F.lit("file:" + path))])
+    assert warehouse.read(CLEAN_NAMESPACE, CLEAN_TABLE, elt.TRIP_SCHEMA).count() == 4
+    # the replayed batch loads nothing new but completes the clean partition
+    assert load_batch(warehouse, batch) == []
+    assert elt.clean_table(warehouse).count() == 8
