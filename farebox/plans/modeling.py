@@ -166,8 +166,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, name: str = "roundtrip
 
 
 CANDIDATES = {
-    "linear": ("linear", {}),
-    "linear_ridge": ("linear", {"regParam": 0.1, "elasticNetParam": 0.0}),
+    "linear": ("linear", {"solver": "normal"}),
+    "linear_ridge": ("linear", {"solver": "normal", "regParam": 0.1, "elasticNetParam": 0.0}),
     "random_forest": ("random_forest", {"numTrees": 20, "maxDepth": 5}),
     "random_forest_deep": ("random_forest", {"numTrees": 40, "maxDepth": 8}),
     "boosted_trees": ("boosted_trees", {"maxIter": 20, "maxDepth": 5}),
