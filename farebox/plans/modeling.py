@@ -95,10 +95,10 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, as_of_year: int |
     return out[0].unionByName(out[1])
 
 
-def _train_trees(spark, tables_dir, kind, name, cap, **params):
+def _train_trees(spark, tables_dir, kind, name, cap, log_target=False, **params):
     warehouse = Warehouse.for_tables(spark, tables_dir)
     train = first_rows(split_rows(spark, tables_dir, "train"), cap)
-    model = M.fit(kind, train, **params)
+    model = M.fit(kind, train, log_target, **params)
     model_store(warehouse).save(name, model)
     return model
 
@@ -110,8 +110,9 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str, cap: int = 10_000)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str, cap: int = 1_000_000) -> DataFrame:
-    """A random forest on at most ``cap`` training rows; stored as 'random_forest'; test predictions."""
-    model = _train_trees(spark, tables_dir, "random_forest", RANDOM_FOREST, cap)
+    """A random forest on at most ``cap`` training rows, fitted on the log of
+    the total; stored as 'random_forest'; test predictions."""
+    model = _train_trees(spark, tables_dir, "random_forest", RANDOM_FOREST, cap, log_target=True)
     return M.predict(model, split_rows(spark, tables_dir, "test"))
 
 
@@ -165,13 +166,14 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, name: str = "roundtrip
     return both.select(*FEATURE_COLUMNS, "predicted_before", F.col(M.PREDICTION).alias("predicted_after"))
 
 
+# candidate name -> (family, fit on the log of the total, parameters)
 CANDIDATES = {
-    "linear": ("linear", {"solver": "normal"}),
-    "linear_ridge": ("linear", {"solver": "normal", "regParam": 0.1, "elasticNetParam": 0.0}),
-    "random_forest": ("random_forest", {"numTrees": 20, "maxDepth": 5}),
-    "random_forest_deep": ("random_forest", {"numTrees": 40, "maxDepth": 8}),
-    "boosted_trees": ("boosted_trees", {"maxIter": 20, "maxDepth": 5}),
-    "boosted_trees_deep": ("boosted_trees", {"maxIter": 30, "maxDepth": 6, "stepSize": 0.2}),
+    "linear": ("linear", False, {"solver": "normal"}),
+    "linear_ridge": ("linear", False, {"solver": "normal", "regParam": 0.1, "elasticNetParam": 0.0}),
+    "random_forest_log": ("random_forest", True, {"numTrees": 20, "maxDepth": 5}),
+    "random_forest_log_deep": ("random_forest", True, {"numTrees": 40, "maxDepth": 10}),
+    "boosted_trees": ("boosted_trees", False, {"maxIter": 20, "maxDepth": 5}),
+    "boosted_trees_deep": ("boosted_trees", False, {"maxIter": 30, "maxDepth": 6, "stepSize": 0.2}),
 }
 
 
@@ -190,8 +192,8 @@ def select_best_model(spark: SparkSession, tables_dir: str, parallelism: int = 3
     validation = split_rows(spark, tables_dir, "validation")
 
     def fit_and_score(name):
-        kind, params = CANDIDATES[name]
-        model = M.fit(kind, train, **params)
+        kind, log_target, params = CANDIDATES[name]
+        model = M.fit(kind, train, log_target, **params)
         err = F.col("total_amount") - F.col(M.PREDICTION)
         row = M.predict(model, validation).agg(
             F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")

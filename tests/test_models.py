@@ -67,3 +67,11 @@ def test_model_selection_marks_one_best(spark, sf001, baseline):
 def test_evaluation_has_one_row(spark, sf001):
     rows = MD.evaluate_model(spark, sf001).collect()
     assert len(rows) == 1 and rows[0]["mean_absolute_error"] > 0
+
+
+@pytest.mark.parametrize("job", ["train_boosted_trees", "train_random_forest", "train_neural_regressor"])
+def test_models_beat_the_mean_on_odd_rows(spark, odd, job):
+    """The odd tables add NULLs, repeats and absurd totals; the quality bar still holds."""
+    MD.build_split_features(spark, odd)
+    base = mean_baseline_mae(MD.split_rows(spark, odd, "train"), MD.split_rows(spark, odd, "test"))
+    assert _mae(getattr(MD, job)(spark, odd)) < base
