@@ -86,6 +86,21 @@ def join_both_zones(trips: DataFrame, zones: DataFrame, max_rows: int = MAX_BROA
     return with_pu.join(z, with_pu["DOLocationID"] == z["_do_id"], "inner").drop("_do_id")
 
 
+MAX_PIVOT_COLUMNS = 1_000
+
+
+def borough_names(zones: DataFrame, max_names: int = MAX_PIVOT_COLUMNS) -> list[str]:
+    """Distinct non-NULL boroughs of the zone lookup, sorted, for pivot columns.
+
+    Reads at most ``max_names + 1`` names and refuses more: a pivot with
+    thousands of columns is not a report.
+    """
+    rows = zones.select("Borough").where(F.col("Borough").isNotNull()).distinct().limit(max_names + 1).collect()
+    if len(rows) > max_names:
+        raise ValueError(f"more than {max_names} boroughs; refusing to pivot on them")
+    return sorted(r["Borough"] for r in rows)
+
+
 def airport_trips(zoned: DataFrame, airports=("JFK Airport", "LaGuardia Airport", "Newark Airport")) -> DataFrame:
     """Trips with either end in an airport zone (found by name)."""
     return zoned.where(F.col("pickup_zone").isin(*airports) | F.col("dropoff_zone").isin(*airports))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import clean, current_year
+from farebox.operators.zones import borough_names
 from farebox.plans import reports as R
 from farebox.plans import views as V
 from farebox.sources.tables import read_trips, read_zones
@@ -62,7 +63,7 @@ def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_o
     for key, result in run_all(tasks).items():
         written.update(result if key.startswith("grain:") else {key: result})
 
-    boroughs = sorted(r["Borough"] for r in zones.select("Borough").distinct().collect() if r["Borough"] is not None)
+    boroughs = borough_names(zones)
 
     def report(name: str) -> DataFrame:
         if name in R.BOROUGH_PIVOTS:

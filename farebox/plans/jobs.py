@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import profile as P
 from farebox.operators.cleaning import clean, current_year, pickup_years
-from farebox.operators.zones import join_pickup_zone
+from farebox.operators.zones import borough_names, join_pickup_zone
 from farebox.plans import reports as R
 from farebox.plans import views as V
 from farebox.sources.tables import read_trips, read_zones
@@ -74,8 +74,7 @@ def report_job(spark: SparkSession, tables_dir: str, name: str, as_of_year: int
 def zone_boroughs(spark: SparkSession, tables_dir: str) -> list[str]:
     """Distinct boroughs of the zone table (a few hundred rows at most), sorted;
     used as pivot columns."""
-    rows = read_zones(spark, tables_dir).select("Borough").distinct().orderBy("Borough").collect()
-    return [r["Borough"] for r in rows if r["Borough"] is not None]
+    return borough_names(read_zones(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ views
