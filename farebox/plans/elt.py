@@ -74,6 +74,48 @@ def incremental_load(warehouse: Warehouse, listing: DataFrame, landing_layouts:
     return raw
 
 
+def load_new_files(warehouse: Warehouse, listing: DataFrame) -> list[str]:
+    """Append the listed trip files (real files) whose names are not loaded; return their names.
+
+    ``listing`` needs a ``path`` column.  Footers of the new files are read
+    on the executors and the files grouped by layout, so each layout is one
+    vectorised Parquet read (mixing layouts in one read fails on type
+    conflicts); the groups are conformed, unioned by name and written into
+    their own partitions.
+    """
+    spark = warehouse.spark
+    new = L.new_trip_files(listing.select("path"), raw_table(warehouse)).collect()
+    names = sorted({r["source_file"] for r in new})
+    if not new:
+        return names
+    paths = spark.createDataFrame([(r["path"],) for r in new], "path string")
+    by_file: dict[str, list[tuple[str, str]]] = {}
+    for row in L.footer_columns(spark, paths).collect():
+        by_file.setdefault(row["file_path"], []).append((row["column_name"], row["found_type"]))
+    layouts: dict[tuple, list[str]] = {}
+    for path, cols in by_file.items():
+        layouts.setdefault(tuple(sorted(cols)), []).append(path)
+    frames = L.read_landing_files(spark, layouts)
+    if frames:
+        warehouse.replace_partitions(L.conform_all(frames), RAW_NAMESPACE, RAW_TABLE, ["source_file"])
+    log.info("Loaded %d new file(s): %s", len(names), ", ".join(names))
+    return names
+
+
+def incremental_load_from_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
+    """``incremental_load`` over a real landing folder (listed at any depth); return the raw table."""
+    load_new_files(warehouse, L.listing_of_folder(warehouse.spark, landing_dir))
+    raw = raw_table(warehouse)
+    log.info("Raw table %s.%s holds %d rows.", RAW_NAMESPACE, RAW_TABLE, raw.count())
+    return raw
+
+
+def weekly_elt_run_from_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
+    """Load new files from a real landing folder, then rebuild the clean table; return it."""
+    incremental_load_from_folder(warehouse, landing_dir)
+    return rebuild_clean_table(warehouse)
+
+
 def rebuild_clean_table(warehouse: Warehouse) -> DataFrame:
     """Replace the clean table in full from the raw table (namespace created if absent).
 

@@ -70,17 +70,29 @@ class Warehouse:
     def create_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
 
-    def _register(self, namespace: str, table: str, partitioned: bool = False) -> None:
-        # External table over the path: dropping the entry never deletes data,
-        # and re-creating it points the name at this warehouse's copy.
+    def _register(self, namespace: str, table: str, schema: T.StructType,
+                  partition_by: list[str] | None = None) -> None:
+        """Point ``namespace.table`` in the session catalog at the table's folder.
+
+        External table with a declared schema (so an empty table registers
+        too): dropping the entry never deletes data, and re-creating it
+        points the name at this warehouse's copy.
+        """
         name = f"`{namespace}`.`{table}`"
         if self.spark.catalog.tableExists(f"{namespace}.{table}"):
             kind = self.spark.catalog.getTable(f"{namespace}.{table}").tableType
             if kind != "EXTERNAL":
                 raise RuntimeError(f"{namespace}.{table} is a {kind} table; refusing to re-point it")
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(namespace, table)}'")
-        if partitioned:
+        parts = partition_by or []
+        ordered = [f for f in schema.fields if f.name not in parts] + [f for p in parts for f in schema.fields
+                                                                        if f.name == p]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{self.path(namespace, table)}'"
+        )
+        if parts:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def replace(self, df: DataFrame, namespace: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -90,7 +102,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
-        self._register(namespace, table, bool(partition_by))
+        self._register(namespace, table, df.schema, partition_by)
         return self.read(namespace, table, df.schema)
 
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, partition_by: list[str]) -> None:
@@ -102,7 +114,7 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(namespace, table))
         )
-        self._register(namespace, table, True)
+        self._register(namespace, table, df.schema, partition_by)
 
     def read(self, namespace: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

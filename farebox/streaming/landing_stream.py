@@ -15,7 +15,7 @@ Each micro-batch (``foreachBatch``):
    layout is one vectorised Parquet read;
 3. conforms and writes them into the raw table's per-file partitions
    (dynamic partition overwrite: a replayed batch rewrites, never
-   duplicates);
+   duplicates) -- steps 1-3 are ``farebox.plans.elt.load_new_files``;
 4. brings the clean table up to date: rebuilt in full the first time,
    afterwards only the partitions of the files just loaded.
 
@@ -45,25 +45,8 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
     failure between the two writes finds its files loaded already and still
     completes their clean partitions (rewriting a partition is idempotent).
     """
-    spark = warehouse.spark
     listed = L.trip_files(batch.select("path"))
-    raw = elt.raw_table(warehouse)
-    new = listed.join(L.loaded_source_files(raw), "source_file", "left_anti").collect()
-    names = sorted({r["source_file"] for r in new})
-    if new:
-        paths = spark.createDataFrame([(r["path"],) for r in new], "path string")
-        footers = L.footer_columns(spark, paths).collect()
-        layouts: dict[tuple, list[str]] = {}
-        by_file: dict[str, list[tuple[str, str]]] = {}
-        for row in footers:
-            by_file.setdefault(row["file_path"], []).append((row["column_name"], row["found_type"]))
-        for path, cols in by_file.items():
-            layouts.setdefault(tuple(sorted(cols)), []).append(path)
-        frames = L.read_landing_files(spark, layouts)
-        if frames:
-            rows = L.conform_all(frames)
-            warehouse.replace_partitions(rows, elt.RAW_NAMESPACE, elt.RAW_TABLE, ["source_file"])
-        log.info("Loaded %d new file(s): %s", len(names), ", ".join(names))
+    names = elt.load_new_files(warehouse, batch)
     if not warehouse.has(CLEAN_NAMESPACE, CLEAN_TABLE):
         elt.rebuild_clean_table(warehouse)
         return names

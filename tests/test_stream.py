@@ -99,3 +99,16 @@ def test_replayed_batch_completes_the_clean_table(spark):
     # the replayed batch loads nothing new but completes the clean partition
     assert load_batch(warehouse, batch) == []
     assert elt.clean_table(warehouse).count() == 8
+
+
+def test_batch_load_from_a_real_folder(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    landing = os.path.join(root, "landing")
+    _write(os.path.join(landing, "trips", "yellow_tripdata_2025-01.parquet"), 5)
+    _write(os.path.join(landing, "trips", "2021", "yellow_tripdata_2021-01.parquet"), 3, riders=2.0, legacy=True)
+    _write(os.path.join(landing, "trips", "yellow_tripdata_2025-02.parquet"), 2, riders=0.0)
+    warehouse = Warehouse.fresh(spark, "test-folder")
+    elt.create_raw_table(warehouse, spark.createDataFrame([], elt.TRIP_SCHEMA))
+    clean = elt.weekly_elt_run_from_folder(warehouse, landing)
+    assert elt.raw_table(warehouse).count() == 10 and clean.count() == 8
+    assert elt.incremental_load_from_folder(warehouse, landing).count() == 10
