@@ -14,4 +14,12 @@ Subpackages:
 * ``farebox.streaming``  the weekly load run as an available-now stream
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Spark tasks (Pandas UDFs, mapInPandas) are
+# shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
