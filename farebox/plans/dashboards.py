@@ -1,9 +1,9 @@
 """Refresh every dashboard table in one run.
 
 Each view is computed once from the clean trips and written as a table;
-every view is a projection of one of four grain aggregations, each
-computed once and checkpointed, so the trips are scanned four times for
-fourteen views.
+twelve views are projections of three grain aggregations, each computed
+once and checkpointed, and the other two are aggregated directly, so the
+trips are scanned five times for fourteen views.
 Every report is then rolled up from its view's *written* table, which is
 small (one row per date and group), so reports never scan trips.
 

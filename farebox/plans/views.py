@@ -11,7 +11,7 @@ carries one date instead of five keys.  Money is aggregated in whole cents
 (see ``farebox.functions.money``).  Zone names come from a broadcast join
 on zone id; names group as stored, so ids sharing a name merge.
 
-Every view is a projection or small roll-up of one of four aggregations of
+Twelve views are projections or small roll-ups of three aggregations of
 "measures" (counts and exact sums), one per grain:
 
 * :func:`trip_cube`, per pickup date, hour, payment code and rider category:
@@ -24,15 +24,17 @@ Every view is a projection or small roll-up of one of four aggregations of
 * :func:`zone_pair_measures`, per date and zone pair:
   ``popular_pickup_dropoff``, ``trip_volume_by_borough``,
   ``airport_trips_analysis``;
-* :func:`pickup_measures`, per date, hour, pickup zone and rate code:
-  ``peak_hours_by_zone``, ``rate_code_analysis``.
-
-Roll-ups from a grain only add measures, so they are exact.
+Roll-ups from a grain only add measures, so they are exact.  A grain is
+shared only where it costs little: the trip cube has a few hundred rows per
+date, and the other two are their views' own grains.  ``peak_hours_by_zone``
+and ``rate_code_analysis`` aggregate directly at their own coarse grains; a
+shared grain fine enough for both would shuffle far more partial rows than
+the scan it saves.
 
 A single view reads only the measures it uses (Catalyst prunes the other
 aggregates and, with them, their scan columns); a refresh of all views
 computes each grain once and derives its views from it (see
-:data:`GRAINS`).
+:data:`GRAINS`), five trip scans in all.
 """
 
 from __future__ import annotations
@@ -333,40 +335,33 @@ def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> Dat
 
 # ------------------------------------------------------------- other views
 
-def pickup_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Trips and exact total sums per pickup date, hour, pickup borough and
-    zone name and rate code, for trips whose pickup zone is known (the
-    drop-off end is not joined)."""
+def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup hour and pickup borough and zone name (pickup end only).
+
+    Aggregated directly at its own grain: a finer shared grain (by date and
+    rate code too) would shuffle far more partial rows than it saves.
+    """
     zoned = join_pickup_zone(trips, zones)
     return zoned.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
         cal.hour_of(PICKUP).alias("pickup_hour"),
+        F.col("pickup_borough").alias("Borough"),
+        F.col("pickup_zone").alias("Zone"),
+    ).agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Monthly trips and rounded mean total per pickup borough and rate code (pickup end only)."""
+    zoned = join_pickup_zone(trips, zones)
+    agg = zoned.groupBy(
+        cal.year_of(PICKUP).alias("year"),
+        cal.month_of(PICKUP).alias("month"),
         "pickup_borough",
-        "pickup_zone",
-        "RatecodeID",
+        F.col("RatecodeID").alias("RateCodeID"),
     ).agg(
         F.count(F.lit(1)).alias("total_trips"),
         _sum_units("total_amount", "avg_fare", scale),
         _count_of("total_amount", "avg_fare"),
     )
-
-
-def peaks_from_pickups(m: DataFrame, scale: int = 100) -> DataFrame:
-    return _roll_up(
-        m,
-        ["pickup_hour", F.col("pickup_borough").alias("Borough"), F.col("pickup_zone").alias("Zone")],
-        ["total_trips"],
-    )
-
-
-def rates_from_pickups(m: DataFrame, scale: int = 100) -> DataFrame:
-    d = F.col("trip_date")
-    agg = _roll_up(
-        m,
-        [cal.year_of(d).alias("year"), cal.month_of(d).alias("month"), "pickup_borough",
-         F.col("RatecodeID").alias("RateCodeID")],
-        ["total_trips", "_s_avg_fare", "_n_avg_fare"],
-    )
     return agg.select(
         "year",
         "month",
@@ -378,16 +373,6 @@ def rates_from_pickups(m: DataFrame, scale: int = 100) -> DataFrame:
     )
 
 
-def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup hour and pickup borough and zone name (pickup end only)."""
-    return peaks_from_pickups(pickup_measures(trips, zones))
-
-
-def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Monthly trips and rounded mean total per pickup borough and rate code (pickup end only)."""
-    return rates_from_pickups(pickup_measures(trips, zones, scale), scale)
-
-
 def passengers_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
     agg = _roll_up(cube, ["trip_date", "passenger_category"], ["total_trips"])
     return agg.select("trip_date", *_date_parts("year", "month", "season"), "passenger_category", "total_trips")
@@ -500,10 +485,6 @@ GRAINS = {
         "trip_volume_by_borough": volume_from_zone_pairs,
         "airport_trips_analysis": airports_from_zone_pairs,
     }),
-    "pickup": (pickup_measures, True, {
-        "peak_hours_by_zone": peaks_from_pickups,
-        "rate_code_analysis": rates_from_pickups,
-    }),
 }
 
 # The order each view is presented in; applied only at the outermost step,
