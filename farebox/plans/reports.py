@@ -51,18 +51,22 @@ def _share_of_all(total_col: str = "total_trips"):
 # demand: from demand_over_time
 
 def daily_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per pickup date."""
     return _windowed(view, ["trip_date"], as_of_year).select("trip_date", "total_trips")
 
 
 def weekly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per Sunday-based week number, years pooled."""
     return _windowed(view, ["week"], as_of_year).groupBy("week").agg(_sum_long("total_trips"))
 
 
 def monthly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per calendar month, years pooled."""
     return _windowed(view, ["month"], as_of_year).groupBy("month").agg(_sum_long("total_trips"))
 
 
 def quarterly_demand(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per calendar quarter of each year, labelled like '2024Q4'."""
     v = _windowed(view, ["trip_date"], as_of_year)
     return v.groupBy(cal.quarter_label("trip_date").alias("quarter")).agg(_sum_long("total_trips"))
 
@@ -88,6 +92,7 @@ def hour_borough_pivot(view: DataFrame, boroughs: list[str]) -> DataFrame:
 # zone pairs: from popular_pickup_dropoff, trip_volume_by_borough
 
 def monthly_trip_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per year and month, dated by the first of the month."""
     v = _windowed(view, ["year", "month"], as_of_year)
     agg = v.groupBy("year", "month").agg(_sum_long("total_trips"))
     return agg.select(
@@ -105,16 +110,19 @@ def top_pickup_zones(view: DataFrame, as_of_year: int | None = None, k: int = 10
 
 
 def borough_weekday_pivot(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips as pickup-borough rows by weekday columns '1' (Sunday) to '7'; NULL where none."""
     v = _windowed(view, ["pickup_borough", "weekday"], as_of_year)
     return v.groupBy("pickup_borough").pivot("weekday", WEEKDAY_NUMBERS).agg(F.sum("total_trips").cast("long"))
 
 
 def borough_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per pickup borough, largest first."""
     v = _windowed(view, ["pickup_borough"], as_of_year)
     return v.groupBy("pickup_borough").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
 def borough_daily_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per date and pickup borough."""
     v = _windowed(view, ["trip_date", "pickup_borough"], as_of_year)
     return v.groupBy("trip_date", "pickup_borough").agg(_sum_long("total_trips"))
 
@@ -122,6 +130,7 @@ def borough_daily_trend(view: DataFrame, as_of_year: int | None = None) -> DataF
 # distance: from avg_trip_distance_analysis
 
 def daily_avg_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Unweighted mean of the view's distance means per date, unrounded."""
     v = _windowed(view, ["trip_date"], as_of_year)
     return v.groupBy("trip_date").agg(F.avg("avg_trip_distance").alias("avg_trip_distance"))
 
@@ -129,6 +138,7 @@ def daily_avg_distance(view: DataFrame, as_of_year: int | None = None) -> DataFr
 # passengers: from passenger_trends_by_season
 
 def passenger_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips and percentage of all trips per passenger category."""
     v = _windowed(view, ["passenger_category"], as_of_year)
     agg = v.groupBy("passenger_category").agg(_sum_long("total_trips"))
     return agg.select("passenger_category", "total_trips", _share_of_all().alias("percentage"))
@@ -149,6 +159,7 @@ def season_passenger_share(view: DataFrame, as_of_year: int | None = None) -> Da
 
 
 def daily_passenger_mix(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per date and passenger category, the view's rows."""
     v = _windowed(view, ["trip_date", "passenger_category"], as_of_year)
     return v.select("trip_date", "passenger_category", "total_trips")
 
@@ -159,6 +170,7 @@ REVENUE_COMPONENTS = ["fare_revenue", "tip_revenue", "tolls_revenue", "congestio
 
 
 def daily_revenue_components(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Fare, tip, toll and congestion revenue per date in long form; NULL amounts kept."""
     v = _windowed(view, ["trip_date"], as_of_year)
     return v.select("trip_date", *REVENUE_COMPONENTS).unpivot(
         ["trip_date"], REVENUE_COMPONENTS, "component", "amount"
@@ -225,6 +237,7 @@ def revenue_series(view: DataFrame, granularity: str, day_type: str, as_of_year:
 # fares: from avg_fare_analysis
 
 def borough_pair_fare(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Sum and unweighted mean of the view's mean fares per borough pair."""
     v = _windowed(view, ["pickup_borough", "dropoff_borough"], as_of_year)
     return v.groupBy("pickup_borough", "dropoff_borough").agg(
         _sum_cents("avg_fare_per_trip", "sum_avg_fare_per_trip"),
@@ -233,11 +246,13 @@ def borough_pair_fare(view: DataFrame, as_of_year: int | None = None) -> DataFra
 
 
 def hourly_avg_fare(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Unweighted mean of the view's mean fares per pickup hour."""
     v = _windowed(view, ["pickup_hour"], as_of_year)
     return v.groupBy("pickup_hour").agg(_mean_cents("avg_fare_per_trip"))
 
 
 def fare_vs_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Per view row: mean distance, mean fare, trips and boroughs."""
     keys = ["trip_date", "pickup_hour", "pickup_borough", "dropoff_borough"]
     v = _windowed(view, keys, as_of_year)
     return v.select(*keys, "avg_trip_distance", "avg_fare_per_trip", "total_trips")
@@ -258,6 +273,7 @@ def payment_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
 
 
 def daily_payment_share(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Daily share of each labelled payment method, from the view."""
     v = _windowed(view, ["trip_date", "payment_method"], as_of_year)
     return v.select("trip_date", "payment_method", "payment_percentage")
 
@@ -285,6 +301,7 @@ def monthly_tip_frequency(view: DataFrame, as_of_year: int | None = None) -> Dat
 
 
 def tip_by_borough(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Unweighted mean of the view's tip percentages per pickup borough."""
     v = _windowed(view, ["pickup_borough"], as_of_year)
     return v.groupBy("pickup_borough").agg(_mean_cents("avg_tip_percentage"))
 
@@ -304,6 +321,7 @@ CHARGES = ["total_MTA_tax", "total_congestion_surcharge", "total_airport_fees"]
 
 
 def daily_charge_components(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Tax, congestion and airport totals per date in long form, NULL as 0."""
     v = _windowed(view, ["trip_date"], as_of_year)
     filled = v.select("trip_date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CHARGES])
     return filled.unpivot(["trip_date"], CHARGES, "charge", "amount")
@@ -312,16 +330,19 @@ def daily_charge_components(view: DataFrame, as_of_year: int | None = None) -> D
 # airports: from airport_trips_analysis
 
 def airport_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per airport, largest first."""
     v = _windowed(view, ["airport"], as_of_year)
     return v.groupBy("airport").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
 def airport_daily_trend(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per date and airport, the view's rows."""
     v = _windowed(view, ["trip_date", "airport"], as_of_year)
     return v.select("trip_date", "airport", "total_trips")
 
 
 def airport_fare_vs_distance(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Per view row: mean distance and mean total of airport trips."""
     v = _windowed(view, ["trip_date", "airport"], as_of_year)
     return v.select("trip_date", "airport", "avg_distance", "avg_fare", "total_trips")
 
@@ -329,11 +350,13 @@ def airport_fare_vs_distance(view: DataFrame, as_of_year: int | None = None) ->
 # rate codes: from rate_code_analysis
 
 def rate_code_volume(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per rate code description, largest first (codes sharing 'Unknown' merge)."""
     v = _windowed(view, ["rate_code_description"], as_of_year)
     return v.groupBy("rate_code_description").agg(_sum_long("total_trips")).orderBy(F.col("total_trips").desc())
 
 
 def borough_rate_mix(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Trips per pickup borough and rate code description."""
     v = _windowed(view, ["pickup_borough", "rate_code_description"], as_of_year)
     return v.groupBy("pickup_borough", "rate_code_description").agg(_sum_long("total_trips"))
 
@@ -370,6 +393,7 @@ def rate_code_fare_distribution(view: DataFrame, as_of_year: int | None = None)
 # duration: from trip_duration_analysis
 
 def monthly_duration(view: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Unweighted mean of the view's hourly mean durations per year and month."""
     v = _windowed(view, ["year", "month"], as_of_year)
     return v.groupBy("year", "month").agg(_mean_cents("avg_trip_duration_min"))
 
