@@ -6,10 +6,13 @@ texts and token ids are reduced to counts and checksums.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import line_dedup, quality, simhash_dedup
+from farebox.llm import line_dedup, packing, quality, simhash_dedup, token_files
+from farebox.llm.shared_files import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +24,10 @@ def _fold(doc_id, folds: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a document is of good quality, learned from the labels of four folds of five."""
     docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 5) == 0
@@ -39,3 +46,15 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to boilerplate removal, and a digest of what stays."""
     cleaned = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read these back: position, length and checksum of each document's ids."""
+    files = token_files.write_token_files(_table(spark, folder, "documents"), new_folder(spark, "token-files"), _tokenizer())
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2048 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
