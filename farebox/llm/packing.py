@@ -5,9 +5,9 @@ document is dealt to windows by the Karmarkar-Karp method of multiway
 differencing: every document starts as a partition with one filled window,
 and the two partitions with the largest imbalance are merged again and
 again, the fullest windows of one with the emptiest of the other.  The
-windows come out nearly equal.  If one exceeds the capacity, the same
-documents are dealt to more windows; a smaller surplus is cut off and
-moved to a window with room instead.
+windows come out nearly equal.  There are as many as the tokens need: one
+more whenever they exceed the capacity of the windows so far.  What a single
+window holds beyond its capacity is cut off and moved to one with room.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from farebox.llm.token_ids import BatchTokenizer
 
 #: So many rests of documents are dealt to windows together.
 TOGETHER = 512
-#: A surplus of up to so many tokens in a window is cut off rather than answered by another window.
-SHORT_CUT = 512
 
 
 def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -88,11 +86,7 @@ def windows_of(lengths: np.ndarray, capacity: int) -> list[list[list[int]]]:
         own = rests[begin : begin + TOGETHER]
         sizes = lengths[own] % capacity
         count = -(-int(sizes.sum()) // capacity)
-        while True:
-            window = differencing(sizes, count)
-            if np.bincount(window, sizes, count).max() <= capacity + SHORT_CUT:
-                break
-            count += 1
+        window = differencing(sizes, count)
         pieces: list[list[list[int]]] = [[] for _ in range(count)]
         for i, size, k in zip(own.tolist(), sizes.tolist(), window.tolist()):
             pieces[k].append([i, int(whole[i]) * capacity, size])
