@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import line_dedup, packing, quality, simhash_dedup, token_files
+from farebox.llm import decontamination, line_dedup, packing, quality, simhash_dedup, token_files
 from farebox.llm.shared_files import new_folder
 
 
@@ -24,7 +24,8 @@ def _fold(doc_id, folds: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -50,11 +51,18 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read these back: position, length and checksum of each document's ids."""
-    files = token_files.write_token_files(_table(spark, folder, "documents"), new_folder(spark, "token-files"), _tokenizer())
+    files = token_files.write_token_files(_table(spark, folder, "documents"), new_folder(spark, "token-files"), tokenizer_file())
     return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a passage like a benchmark item, with the item and the place."""
+    found = decontamination.benchmark_matches("text", _table(spark, folder, "benchmark"))
+    leaks = _table(spark, folder, "documents").select("doc_id", F.explode(found).alias("match"))
+    return leaks.select("doc_id", "match.*")
