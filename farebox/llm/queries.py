@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, line_dedup, packing, quality, simhash_dedup, token_files
+from farebox.llm import decontamination, language_model, line_dedup, packing, quality, simhash_dedup, token_files
 from farebox.llm.shared_files import new_folder
 
 
@@ -66,3 +66,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.benchmark_matches("text", _table(spark, folder, "benchmark"))
     leaks = _table(spark, folder, "documents").select("doc_id", F.explode(found).alias("match"))
     return leaks.select("doc_id", "match.*")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document under a bigram model trained on six folds of seven."""
+    docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 7) == 2
+    model = language_model.train_language_model(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_log_probability("text", model).alias("found"))
+    tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", tokens, "found.base_score", "found.score")
