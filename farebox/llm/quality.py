@@ -162,32 +162,32 @@ def fit_quality(texts: pa.Array, good: np.ndarray, cost: float = 1.0, passes: in
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int = 12_000) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], most: int) -> pa.Table:
     """Texts and labels of at most ``most`` labelled documents, taken in the order of a hash of their id.
 
     The labels are cut to the sample first, so the documents are only
     filtered by a broadcast list of bounded length and never shuffled.
-    Rows without an id or a label don't count; of repeated ids the highest
-    label counts.
+    Rows without an id or one of the labels don't count; of repeated ids the
+    highest label counts.
     """
+    numbers = [F.col(c).cast("double").alias(c) for c in columns]
     ids = (
-        labels.select(F.col("doc_id").alias("sampled_id"), F.col(label).cast("double").alias("label"))
-        .where("sampled_id IS NOT NULL AND label IS NOT NULL AND NOT isnan(label)")
+        labels.select(F.col("doc_id").alias("sampled_id"), *numbers)
+        .where(" AND ".join(f"`{c}` IS NOT NULL AND NOT isnan(`{c}`)" for c in columns) + " AND sampled_id IS NOT NULL")
         .groupBy("sampled_id")
-        .agg(F.max("label").alias("label"))
+        .agg(*(F.max(c).alias(c) for c in columns))
         .orderBy(F.xxhash64("sampled_id"), "sampled_id")
         .limit(most)
     )
-    found = docs.select(F.col("doc_id"), "text").join(F.broadcast(ids), F.col("doc_id") == F.col("sampled_id"))
-    return found.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    texts = docs.select("doc_id", "text")
+    found = texts.join(F.broadcast(ids), texts["doc_id"] == ids["sampled_id"])
+    return found.select("doc_id", "text", *(ids[c] for c in columns)).toArrow().sort_by("doc_id")
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most: int = 12_000, **settings) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = 8_000, **settings) -> QualityModel:
     """Fit on a sample of at most ``most`` labelled documents (``labels``: doc_id, quality 1 for wanted texts)."""
-    sample = labelled_sample(docs, labels, "quality", most)
-    texts = sample["text"].combine_chunks()
-    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) and texts.num_chunks else texts
-    return fit_quality(pa.array(texts, pa.string()) if not len(sample) else texts, sample["label"].to_numpy() > 0, **settings)
+    sample = labelled_sample(docs, labels, ["quality"], most)
+    return fit_quality(pa.array(sample["text"].to_pylist(), pa.string()), sample["quality"].to_numpy() > 0, **settings)
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

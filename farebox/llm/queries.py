@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, language_model, line_dedup, packing, quality, simhash_dedup, token_files
+from farebox.llm import decontamination, language_id, language_model, line_dedup, neighbours, packing, quality, simhash_dedup, token_files, toxicity
 from farebox.llm.shared_files import new_folder
 
 
@@ -75,3 +75,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_log_probability("text", model).alias("found"))
     tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", tokens, "found.base_score", "found.score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents judged toxic, with the probability of each category.
+
+    The chain first tells toxic prose and toxic junk apart and then decides
+    whether a document is toxic at all.
+    """
+    docs, categories = _table(spark, folder, "documents"), ["toxic_prose", "toxic_junk", "toxic"]
+    known = _table(spark, folder, "labels").select(
+        "doc_id", "toxic",
+        (F.col("toxic") * F.col("quality")).alias("toxic_prose"),
+        (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_junk"),
+    )
+    chain = toxicity.train_toxicity(docs, known, categories)
+    judged = docs.select("doc_id", toxicity.toxicity("text", chain, categories).alias("p"))
+    return judged.where("p.toxic >= 0.5").select("doc_id", F.lit(True).alias("is_toxic"), *(F.col(f"p.{c}").alias(f"p_{c}") for c in categories))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from its text, its source and the web page it was taken from, if there is one."""
+    pages = _table(spark, folder, "pages").select(
+        F.regexp_extract("url", r"/(\d+)(?:[./?#]|$)", 1).try_cast("long").alias("doc_id"),
+        F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1).alias("declared"),
+        F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1).alias("host"),
+    )
+    return language_id.identify_languages(_table(spark, folder, "documents"), pages)
