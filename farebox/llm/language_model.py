@@ -37,6 +37,8 @@ from farebox.llm.text_batches import as_texts, hashes, slices, split_words
 END = 0x5DEECE66D1234567
 #: Steps per power of ten in which probabilities are stored, up to 10 to the -13.
 STEPS = 5000
+#: Bytes of text whose word pairs are looked at together.
+PAIR_BYTES = 12 << 20
 PACKED = "shard int, keys binary, counts binary"
 
 
@@ -178,7 +180,7 @@ def _count_pairs(docs: DataFrame, vocabulary: Vocabulary, folder: str, shards: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = _Words(vocabulary)
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), PAIR_BYTES):
                 codes, starts, hashed = _tokens(part)
                 used = np.flatnonzero(np.bincount(codes, minlength=len(hashed)))
                 number = np.zeros(len(hashed), np.int64)
@@ -287,7 +289,7 @@ def text_log_probability(text: Column | str, model: LanguageModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, opened = _Words(level), {}
         for batch in batches:
-            parts = [scored(part, words, opened) for part in slices(batch)]
+            parts = [scored(part, words, opened) for part in slices(batch, PAIR_BYTES)]
             yield pa.concat_arrays(parts) if parts else scored(batch, words, opened)
 
     return score(text)
