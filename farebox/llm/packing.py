@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.text_batches import slices
-from farebox.llm.token_ids import BatchTokenizer
+from farebox.llm.token_ids import TEXT_BYTES, BatchTokenizer
 
 #: So many rests of documents are dealt to windows together.
 TOGETHER = 512
@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
         encoder, number = BatchTokenizer(tokenizer), TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), TEXT_BYTES):
                 ids, starts = encoder.encode_with_end(texts, end_id)
                 rows, lengths = [], np.diff(starts)
                 for window in windows_of(lengths, capacity):

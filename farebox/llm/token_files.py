@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.shared_files import read_arrays, read_file, write_arrays, write_file
 from farebox.llm.text_batches import slices
-from farebox.llm.token_ids import BatchTokenizer
+from farebox.llm.token_ids import TEXT_BYTES, BatchTokenizer
 
 #: Bytes of a record around its payload.
 FRAME = 16
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         def records() -> Iterator[bytes]:
             for batch in batches:
                 doc_ids.append(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False))
-                for texts in slices(batch.column(1)):
+                for texts in slices(batch.column(1), TEXT_BYTES):
                     ids, starts = encoder.encode_with_end(texts, end_id)
                     if len(ids) and int(ids.max()) >> 8 * id_bytes:
                         raise ValueError(f"token ids don't fit into {id_bytes} bytes")
