@@ -37,6 +37,8 @@ from farebox.llm.text_batches import as_texts, hashes, slices, split_words
 END = 0x5DEECE66D1234567
 #: Steps per power of ten in which probabilities are stored, up to 10 to the -13.
 STEPS = 5000
+#: Bytes of text whose words are counted together; the larger, the fewer counts are shuffled.
+WORD_BYTES = 32 << 20
 #: Bytes of text whose word pairs are looked at together.
 PAIR_BYTES = 12 << 20
 PACKED = "shard int, keys binary, counts binary"
@@ -144,7 +146,7 @@ def _shard_of_hash(hashed: np.ndarray, shards: int) -> np.ndarray:
 def _count_words(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), WORD_BYTES):
                 codes, _, hashed = _tokens(part)
                 n = np.bincount(codes, minlength=len(hashed))
                 own = np.flatnonzero(n)

@@ -64,6 +64,13 @@ def _steps_back(codes: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text, text after text, and where each text's begin."""
+    found = [_features(part) for part in slices(column)]
+    sizes = [np.diff(starts) for _, starts in found]
+    grams = np.concatenate([np.zeros(0, np.int32), *(grams for grams, _ in found)])
+    return grams, np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
+
+
+def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(as_texts(column), AS_IS)
     text = words.text_of_word()
     if not len(text):
@@ -196,7 +203,7 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [pa.array(model.probabilities(*features(part))) for part in slices(batch)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.float64())
+            parts = [model.probabilities(*features(part)) for part in slices(batch)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)

@@ -16,7 +16,7 @@ import xxhash
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 #: Texts are worked on in slices of about this many bytes, whatever the size of the batch.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 
 
 def _byte_table(change) -> np.ndarray:

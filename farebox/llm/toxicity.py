@@ -40,6 +40,12 @@ class Grams:
 
 
 def word_indicators(column: pa.Array) -> Grams:
+    parts = [_word_indicators(part) for part in slices(column)]
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.starts) for p in parts)])
+    return Grams(np.concatenate([np.zeros(0, np.int64), *(p.words for p in parts)]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def _word_indicators(column: pa.Array) -> Grams:
     words = split_words(as_texts(column), LOWER_ALNUM)
     hashed = hashes(words.vocabulary) >> np.uint64(64 - FEATURE_BITS)
     keys = np.unique((words.text_of_word().astype(np.uint64) << np.uint64(FEATURE_BITS)) | hashed[words.codes])
