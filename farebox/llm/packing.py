@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.text_batches import slices
-from farebox.llm.token_ids import TEXT_BYTES, BatchTokenizer
+from farebox.llm.token_ids import BatchTokenizer
 
 #: So many rests of documents are dealt to windows together.
 TOGETHER = 512
+#: Bytes of text to encode at a time.
+TEXT_BYTES = 8 << 20
 
 
 def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:

@@ -16,7 +16,7 @@ import xxhash
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 #: Texts are worked on in slices of about this many bytes, whatever the size of the batch.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _byte_table(change) -> np.ndarray:
@@ -77,6 +77,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
         yield column.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
 
 
 def split_words(texts: Texts, table: np.ndarray = LOWER) -> Words:

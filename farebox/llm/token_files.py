@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from farebox.llm.shared_files import read_arrays, read_file, write_arrays, write_file
 from farebox.llm.text_batches import slices
-from farebox.llm.token_ids import TEXT_BYTES, BatchTokenizer
+from farebox.llm.token_ids import BatchTokenizer
 
 #: Bytes of a record around its payload.
 FRAME = 16
+#: Bytes of text to encode at a time; more text holds more repeated words, which are encoded once.
+TEXT_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,6 @@ import pyarrow as pa
 
 from farebox.llm.text_batches import WHITE_SPACE, as_texts
 
-#: Bytes of text to encode at a time; more repeats are saved with more text, at the cost of memory.
-TEXT_BYTES = 20 << 20
 #: Distinct pieces that are encoded in one string, a line each.
 TOGETHER = 32
 
