@@ -36,8 +36,17 @@ def current_year() -> int:
     return dt.date.today().year
 
 
+def _at(moment: dt.datetime) -> Column:
+    """A wall-clock time as stored, whatever the time zone of this machine.
+
+    Built from text: a Python datetime would first become a moment in the
+    machine's own zone.
+    """
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+
 def _year_start(year: int) -> Column:
-    return F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
+    return _at(dt.datetime(year, 1, 1))
 
 
 def pickup_years(trips: DataFrame, first: int, last: int) -> DataFrame:
@@ -73,7 +82,7 @@ def model_subset(trips: DataFrame, as_of_year: int | None = None, since: dt.date
     ts = F.col("tpep_pickup_datetime")
     lower = max(since, dt.datetime(first_year, 1, 1))
     return trips.where(
-        (ts >= F.lit(lower).cast("timestamp_ntz"))
+        (ts >= _at(lower))
         & (ts < _year_start(last + 1))
         & F.col("payment_type").isin(*payment_types)
     )

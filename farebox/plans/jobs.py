@@ -71,6 +71,14 @@ def report_job(spark: SparkSession, tables_dir: str, name: str, as_of_year: int
     return fn(view, as_of_year=last, **params)
 
 
+def revenue_series(spark: SparkSession, tables_dir: str, granularity: str = "day", day_type: str = "all",
+                   as_of_year: int | None = None, weekend_days=(1, 7)) -> DataFrame:
+    """Total revenue per day, week, month or year over all days, weekends or weekdays."""
+    last = current_year() if as_of_year is None else as_of_year
+    view = view_of(spark, tables_dir, "total_fare_revenue_over_time", years=(WINDOW_FIRST_YEAR, last))
+    return R.revenue_series(view, granularity, day_type, last, weekend_days)
+
+
 def zone_boroughs(spark: SparkSession, tables_dir: str) -> list[str]:
     """Distinct boroughs of the zone table (a few hundred rows at most), sorted;
     used as pivot columns."""

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from farebox.ml import models as M
 from farebox.ml import neural
 from farebox.ml.features import ml_features as feature_rows
-from farebox.ml.metrics import regression_metrics
 from farebox.ml.split import first_rows, split
 from farebox.operators.cleaning import clean, model_subset
 from farebox.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
@@ -78,9 +77,13 @@ def ml_features(spark: SparkSession, tables_dir: str, as_of_year: int | None = N
     return feature_rows(model_subset(clean(read_trips(spark, tables_dir)), as_of_year))
 
 
-def ml_split(spark: SparkSession, tables_dir: str, as_of_year: int | None = None, seed: int = 42) -> DataFrame:
-    """Every model-table trip with its split: exact sizes, seeded, repartition-proof."""
-    return split(build_model_table(spark, tables_dir, as_of_year), seed=seed)
+def ml_split(spark: SparkSession, tables_dir: str, as_of_year: int | None = None, seed: int = 42,
+             **fractions: float) -> DataFrame:
+    """Every model-table trip with its split: exact sizes, seeded, repartition-proof.
+
+    ``fractions`` are those of :func:`farebox.ml.split.split`.
+    """
+    return split(build_model_table(spark, tables_dir, as_of_year), seed=seed, **fractions)
 
 
 def build_feature_tables(spark: SparkSession, tables_dir: str, as_of_year: int | None = None) -> DataFrame:
@@ -133,22 +136,40 @@ def boosted_trees_model(spark: SparkSession, tables_dir: str):
     return _train_trees(spark, tables_dir, "boosted_trees", BOOSTED_TREES, 10_000)
 
 
-def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-set metrics of the stored boosted-trees model."""
-    model = boosted_trees_model(spark, tables_dir)
-    return regression_metrics(M.predict(model, split_rows(spark, tables_dir, "test")))
+def stored_model(spark: SparkSession, tables_dir: str, name: str):
+    """The model stored under ``name``, of any family; the boosted trees are trained first if none are stored."""
+    if name == BOOSTED_TREES:
+        return boosted_trees_model(spark, tables_dir)
+    store = model_store(Warehouse.for_tables(spark, tables_dir))
+    if path_exists(spark, store.path(name) + "/metadata"):
+        return store.load(name)
+    if path_exists(spark, store.path(name)):
+        return neural.NeuralRegressorModel.load(spark, store.path(name))
+    raise ValueError(f"no model is stored under {name!r}")
 
 
-def predict_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted totals of the test feature rows with the stored boosted-trees model."""
-    model = boosted_trees_model(spark, tables_dir)
-    return M.predict(model, split_rows(spark, tables_dir, "test"))
+def evaluate_model(spark: SparkSession, tables_dir: str, model: str = BOOSTED_TREES) -> DataFrame:
+    """Test-set metrics of a stored model."""
+    return M.evaluate(stored_model(spark, tables_dir, model), split_rows(spark, tables_dir, "test"))
 
 
-def explain_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Global importance of each input of the boosted-trees model."""
-    model = boosted_trees_model(spark, tables_dir)
-    return M.importances_frame(spark, M.tree_importances(model))
+def predict_totals(spark: SparkSession, tables_dir: str, model: str = BOOSTED_TREES,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Predicted totals of ``rows`` (the twelve feature columns; default: the test rows) with a stored model."""
+    rows = split_rows(spark, tables_dir, "test") if rows is None else rows
+    return M.predict(stored_model(spark, tables_dir, model), rows)
+
+
+def explain_model(spark: SparkSession, tables_dir: str, model: str = BOOSTED_TREES) -> DataFrame:
+    """Global importance of each input of a stored model.
+
+    Trees report how much each input reduced their error in training; for
+    other models it is the rise in error when the input's values are mixed up.
+    """
+    found = stored_model(spark, tables_dir, model)
+    if any(hasattr(stage, "featureImportances") for stage in getattr(found, "stages", [])):
+        return M.importances_frame(spark, M.tree_importances(found))
+    return M.importances_frame(spark, M.permutation_importance(found, split_rows(spark, tables_dir, "test")))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, name: str = "roundtrip_boosted_trees") -> DataFrame:

@@ -226,12 +226,15 @@ def revenue_by_granularity(view: DataFrame, as_of_year: int | None = None, weeke
 
 def revenue_series(view: DataFrame, granularity: str, day_type: str, as_of_year: int | None = None,
                    weekend_days=(1, 7)) -> DataFrame:
-    """One of the twelve series: total revenue per period for one granularity and day type."""
+    """One of the twelve series: total revenue per period, in order, for one granularity and day type."""
+    keys = {"day": "trip_date", "week": "week", "month": "month", "year": "year"}
+    if granularity not in keys:
+        raise ValueError(f"unknown granularity {granularity!r}")
     v = day_type_filter(_windowed(view, ["trip_date"], as_of_year), day_type, weekend_days)
-    key = {"day": "trip_date", "week": "week", "month": "month", "year": "year"}[granularity]
-    return v.groupBy(key).agg(
+    series = v.groupBy(F.col(keys[granularity]).alias("_key")).agg(
         (F.coalesce(F.sum(cents("total_revenue")), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_revenue")
     )
+    return series.orderBy("_key").select(F.col("_key").cast("string").alias("period"), "total_revenue")
 
 
 # fares: from avg_fare_analysis

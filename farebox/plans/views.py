@@ -45,6 +45,7 @@ from pyspark.sql import functions as F
 from farebox.functions import calendar as cal
 from farebox.functions import codes
 from farebox.functions.money import cents, round_half_away_ratio, rounded_mean, rounded_percentage
+from farebox.operators.cleaning import card_trips
 from farebox.operators.zones import airport_trips, join_both_zones, join_pickup_zone
 
 PICKUP = "tpep_pickup_datetime"
@@ -272,7 +273,7 @@ def tipping_behavior_analysis(trips: DataFrame, zones: DataFrame, scale: int = 1
     ``avg_tip_percentage`` is the mean of tip / total (NULL where the total
     is 0) rounded half away to four decimals, then times 100.
     """
-    return tips_from_hourly(hourly_borough_measures(trips, zones, scale), scale)
+    return tips_from_hourly(hourly_borough_measures(card_trips(trips), zones, scale), scale)
 
 
 # --------------------------------------------------- per date and zone pair

@@ -192,6 +192,8 @@ def read_landing_files(spark: SparkSession, paths_by_layout: dict[tuple, list[st
     """
     out = []
     for _, paths in paths_by_layout.items():
-        df = spark.read.parquet(*paths).withColumn("file_path", F.col("_metadata.file_path"))
+        # Spark reports the path as a URL, in which a blank is %20 but a plus sign stands for itself
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        df = spark.read.parquet(*paths).withColumn("file_path", path)
         out.append(df)
     return out

@@ -1,17 +1,22 @@
 """The trip warehouse: namespaces of Parquet tables under one root folder.
 
-Tables live at ``<root>/<namespace>/<table>`` and are also registered in the
-session catalog as ``<namespace>.<table>`` so they can be read from SQL.
-The root sits in the shared folder (``spark.checkpoint.dir``) unless given.
-
-Writes are by path.  ``replace`` swaps a whole table; ``replace_partitions``
-uses dynamic partition overwrite, so a retried write of the same partitions
-replaces them instead of appending a second copy.
+Tables live at ``<root>/<namespace>/<table>/<version>`` and are also
+registered in the session catalog as ``<namespace>.<table>`` so they can be
+read from SQL.  The root sits in the shared folder (``spark.checkpoint.dir``)
+unless given.
+
+``replace`` writes a new version; the table is the latest version whose write
+has been completed.  So a failed write changes nothing, and results read from
+an earlier version stay readable.  Old versions are kept until an
+administrator removes them.  ``replace_partitions`` changes the current
+version with dynamic partition overwrite, so a retried write of the same
+partitions replaces them instead of appending a second copy.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def completed_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder`` whose write Spark has marked as complete, in ascending order."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = sorted(status.getPath().getName() for status in found if status.isDirectory())
+    return [name for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,14 +59,17 @@ class Warehouse:
 
     @classmethod
     def for_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
-        """The warehouse this application builds from one tables folder, in the
-        shared folder.
+        """The warehouse built from one tables folder.
 
-        Keyed by the application and the tables folder: jobs of one run share
-        its tables (the model table, the split, stored models), while runs
-        over other inputs or in other applications never see them.
+        With the session setting ``spark.farebox.warehouse`` it lies under
+        that folder and outlives the application, so a later one finds its
+        tables and models.  Without it, it lies in the shared folder under
+        the application's id, and other applications never see it.
         """
         key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        lasting = spark.conf.get("spark.farebox.warehouse", None)
+        if lasting:
+            return cls(spark, f"{lasting.rstrip('/')}/{key}")
         app = spark.sparkContext.applicationId
         return cls(spark, f"{shared_dir(spark)}/farebox-warehouse/{app}/{key}")
 
@@ -61,11 +79,18 @@ class Warehouse:
         return cls(spark, f"{shared_dir(spark)}/farebox-warehouse/{label}-{uuid.uuid4().hex[:12]}")
 
     def has(self, namespace: str, table: str) -> bool:
-        """Whether the table's folder exists."""
-        return path_exists(self.spark, self.path(namespace, table))
+        """Whether a version of the table has been written completely."""
+        return bool(completed_writes(self.spark, f"{self.root}/{namespace}/{table}"))
 
     def path(self, namespace: str, table: str) -> str:
-        return f"{self.root}/{namespace}/{table}"
+        """The folder of the table's current version, or of its first if there is none yet."""
+        folder = f"{self.root}/{namespace}/{table}"
+        versions = completed_writes(self.spark, folder)
+        return f"{folder}/{versions[-1]}" if versions else self._new_version(namespace, table)
+
+    def _new_version(self, namespace: str, table: str) -> str:
+        """A folder name that sorts after all earlier ones."""
+        return f"{self.root}/{namespace}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def create_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
@@ -98,10 +123,8 @@ class Warehouse:
     def replace(self, df: DataFrame, namespace: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the whole table with ``df`` (namespace created if absent)."""
         self.create_namespace(namespace)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(namespace, table))
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(self._new_version(namespace, table))
         self._register(namespace, table, df.schema, partition_by)
         return self.read(namespace, table, df.schema)
 

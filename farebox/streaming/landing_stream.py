@@ -64,11 +64,12 @@ def run_landing_stream(
     landing_dir: str,
     warehouse: Warehouse,
     checkpoint: str | None = None,
-    max_files_per_batch: int = 200,
 ) -> DataFrame:
     """Process every landing file that arrived since the last run, then stop.
 
-    Returns the clean table.  ``checkpoint`` defaults to a folder inside the
+    All new files form one micro-batch, as only their paths flow through the
+    stream; so files that share a base name are loaded together, as in the
+    batch load.  Returns the clean table.  ``checkpoint`` defaults to a folder inside the
     warehouse, so the same warehouse always resumes the same stream.
     """
     checkpoint = checkpoint or f"{warehouse.root}/_streams/landing"
@@ -76,7 +77,6 @@ def run_landing_stream(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_batch)
         .load(landing_dir)
         .select("path")
     )

@@ -69,6 +69,25 @@ def test_evaluation_has_one_row(spark, sf001):
     assert len(rows) == 1 and rows[0]["mean_absolute_error"] > 0
 
 
+@pytest.mark.parametrize("name", [MD.RANDOM_FOREST, MD.NEURAL])
+def test_any_stored_model_predicts_is_scored_and_explained(spark, sf001, name, baseline):
+    getattr(MD, {MD.RANDOM_FOREST: "train_random_forest", MD.NEURAL: "train_neural_regressor"}[name])(spark, sf001)
+    some = MD.split_rows(spark, sf001, "test").limit(50).cache()
+    assert MD.predict_totals(spark, sf001, name, some).count() == some.count()
+    assert MD.evaluate_model(spark, sf001, name).first()["mean_absolute_error"] < baseline
+    rows = MD.explain_model(spark, sf001, name).collect()
+    assert len(rows) == 11 and max(r["attribution"] for r in rows) > 0
+
+
+def test_a_lasting_warehouse_does_not_depend_on_the_application(spark):
+    spark.conf.set("spark.farebox.warehouse", "/lasting/")
+    try:
+        root = MD.Warehouse.for_tables(spark, "/tables").root
+    finally:
+        spark.conf.unset("spark.farebox.warehouse")
+    assert root.startswith("/lasting/") and spark.sparkContext.applicationId not in root
+
+
 @pytest.mark.parametrize("job", ["train_boosted_trees", "train_random_forest", "train_neural_regressor"])
 def test_models_beat_the_mean_on_odd_rows(spark, odd, job):
     """The odd tables add NULLs, repeats and absurd totals; the quality bar still holds."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import reports as R
@@ -106,3 +108,60 @@ def test_year_window_drops_early_and_future_years(spark):
     view = V.demand_over_time(frame(spark, rows))
     assert [r["trip_date"] for r in R.daily_demand(view, 2025).collect()] == [dt.date(2024, 6, 1)]
     assert R.monthly_demand(view, 2031).agg(F.sum("total_trips")).first()[0] == 2
+
+
+def test_time_bounds_ignore_the_time_zone_of_the_machine(spark, monkeypatch):
+    from farebox.operators.cleaning import model_subset, pickup_years
+
+    trips = frame(spark, [trip(dt.datetime(2024, 11, 1, 1)), trip(dt.datetime(2020, 1, 1, 1))])
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert model_subset(trips, 2025).count() == 1
+        assert pickup_years(trips, 2020, 2024).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_revenue_series_is_in_order_of_the_period(spark):
+    trips = frame(spark, [trip(dt.datetime(2024, 3, 4), total=1.0), trip(dt.datetime(2024, 1, 9), total=2.0),
+                          trip(dt.datetime(2023, 1, 3), total=4.0), trip(dt.datetime(2024, 3, 9), total=8.0)])
+    view = V.total_fare_revenue_over_time(trips)
+
+    def series(*args, **params):
+        return [tuple(r) for r in R.revenue_series(view, *args, as_of_year=2025, **params).collect()]
+
+    assert series("week", "all") == [("1", 6.0), ("9", 9.0)]
+    assert series("day", "weekdays") == [("2023-01-03", 4.0), ("2024-01-09", 2.0), ("2024-03-04", 1.0)]
+    assert series("year", "weekends") == [("2024", 8.0)]
+    assert series("month", "weekends", weekend_days=(2,)) == [("3", 1.0)]
+    for wrong in (("hour", "all"), ("day", "holidays")):
+        with pytest.raises(ValueError):
+            R.revenue_series(view, *wrong, as_of_year=2025)
+
+
+def test_airport_trips_by_hand(spark):
+    day, later = dt.datetime(2024, 5, 1, 8), dt.datetime(2024, 5, 2, 8)
+    trips = frame(spark, [
+        trip(day, pu=2, do=4, total=10.0, dist=1.0), trip(day, pu=4, do=2, total=11.01, dist=2.0),
+        trip(day, pu=3, do=2, total=30.0, dist=9.0),  # both ends are airports: the first in order counts
+        trip(day, pu=1, do=4, total=50.0, dist=17.0), trip(later, pu=5, do=3, total=7.0, dist=3.0),
+        trip(day, pu=4, do=5, total=99.0), trip(day, pu=2, do=99, total=99.0),  # no airport; unknown zone
+    ])
+    rows = {(str(r.trip_date), r.airport): r for r in V.airport_trips_analysis(trips, zones(spark)).collect()}
+    assert {k: r.total_trips for k, r in rows.items()} == {
+        ("2024-05-01", "JFK Airport"): 3, ("2024-05-01", "Newark Airport"): 1, ("2024-05-02", "LaGuardia Airport"): 1}
+    jfk = rows["2024-05-01", "JFK Airport"]
+    assert (jfk.year, jfk.month, jfk.avg_fare, jfk.avg_distance) == (2024, 5, 17.0, 4.0)
+    view = V.airport_trips_analysis(trips, zones(spark))
+    assert {r.airport: r.total_trips for r in R.airport_volume(view, 2025).collect()} == {
+        "JFK Airport": 3, "Newark Airport": 1, "LaGuardia Airport": 1}
+    assert R.airport_daily_trend(view, 2025).count() == 3 and R.airport_fare_vs_distance(view, 2025).count() == 3
+
+
+def test_published_views_can_be_read_by_name(spark):
+    trips = frame(spark, [trip(dt.datetime(2024, 5, 1, 8), pu=2), trip(dt.datetime(2024, 5, 1, 9), pay=2)])
+    V.publish_views(trips, zones(spark))
+    counts = {name: spark.table(name).count() for name in ("demand_over_time", "peak_hours_by_zone", "airport_trips_analysis")}
+    assert counts == {"demand_over_time": 1, "peak_hours_by_zone": 2, "airport_trips_analysis": 1}

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import elt
@@ -112,3 +113,53 @@ def test_batch_load_from_a_real_folder(spark):
     clean = elt.weekly_elt_run_from_folder(warehouse, landing)
     assert elt.raw_table(warehouse).count() == 10 and clean.count() == 8
     assert elt.incremental_load_from_folder(warehouse, landing).count() == 10
+
+
+def _empty_warehouse(spark, label):
+    warehouse = Warehouse.fresh(spark, label)
+    elt.create_raw_table(warehouse, spark.createDataFrame([], elt.TRIP_SCHEMA))
+    return warehouse
+
+
+def test_files_with_one_base_name_load_alike_by_stream_and_by_batch(spark):
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landing")
+    _write(os.path.join(landing, "a", "yellow_tripdata_2025-01.parquet"), 5)
+    _write(os.path.join(landing, "b", "yellow_tripdata_2025-01.parquet"), 3)
+    batch = elt.weekly_elt_run_from_folder(_empty_warehouse(spark, "test-names-batch"), landing)
+    stream = run_landing_stream(spark, landing, _empty_warehouse(spark, "test-names-stream"))
+    assert batch.count() == stream.count() == 8
+
+
+def test_file_names_are_stored_as_listed(spark):
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landing")
+    names = ["yellow_tripdata_2025-01 (1).parquet", "yellow+tripdata_50%25.parquet"]
+    for name in names:
+        _write(os.path.join(landing, name), 2)
+    warehouse = _empty_warehouse(spark, "test-blank")
+    assert elt.incremental_load_from_folder(warehouse, landing).count() == 4
+    assert sorted(r[0] for r in elt.raw_table(warehouse).select("source_file").distinct().collect()) == sorted(names)
+    assert elt.load_new_files(warehouse, L.listing_of_folder(spark, landing)) == []
+
+
+def test_failed_rebuild_is_completed_by_the_next_run(spark):
+    from farebox.streaming.landing_stream import load_batch
+
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landing")
+    path = os.path.join(landing, "yellow_tripdata_2025-01.parquet")
+    _write(path, 4)
+    warehouse = _empty_warehouse(spark, "test-failed")
+    seed = L.conform(spark.read.parquet(path).withColumn("file_path", F.lit("x/yellow_tripdata_2024-12.parquet")))
+    elt.create_raw_table(warehouse, seed)
+    with pytest.raises(Exception, match="broken on purpose"):
+        broken = elt.raw_table(warehouse).withColumn("VendorID", F.raise_error(F.lit("broken on purpose")).cast("long"))
+        warehouse.replace(broken, elt.CLEAN_NAMESPACE, elt.CLEAN_TABLE, ["source_file"])
+    assert not warehouse.has(elt.CLEAN_NAMESPACE, elt.CLEAN_TABLE)
+    load_batch(warehouse, spark.createDataFrame([("file:" + path,)], "path string"))
+    assert elt.clean_table(warehouse).count() == 8
+
+
+def test_earlier_results_stay_readable(spark):
+    warehouse = Warehouse.fresh(spark, "test-versions")
+    first = warehouse.replace(spark.range(3), "test_versions", "numbers")
+    second = warehouse.replace(spark.range(5), "test_versions", "numbers")
+    assert (first.count(), second.count(), spark.table("test_versions.numbers").count()) == (3, 5, 5)
