@@ -54,10 +54,10 @@ def passenger_category(count) -> Column:
 
 
 def airport_of(pickup_zone, dropoff_zone, airports=AIRPORT_ZONES) -> Column:
-    """First airport in ``airports`` found at either end, else 'Other'."""
+    """First airport in ``airports`` found at either end, NULL if there is none."""
     pu, do = _c(pickup_zone), _c(dropoff_zone)
     expr = None
     for name in airports:
         cond = (pu == name) | (do == name)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("Other"))
+    return expr

@@ -173,12 +173,12 @@ def explain_model(spark: SparkSession, tables_dir: str, model: str = BOOSTED_TRE
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, name: str = "roundtrip_boosted_trees") -> DataFrame:
-    """Save a boosted-trees model under a name twice (the second replaces the
-    first), load it by name, and predict the test rows with both copies."""
+    """Save a linear model under a name, replace it by the boosted trees, load
+    the model by name, and predict the test rows with the trees and the copy."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
     store = model_store(warehouse)
     model = boosted_trees_model(spark, tables_dir)
-    store.save(name, model)
+    store.save(name, M.fit("linear", split_rows(spark, tables_dir, "train"), solver="normal"))
     store.save(name, model)
     loaded = store.load(name)
     test = split_rows(spark, tables_dir, "test")
