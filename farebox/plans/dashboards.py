@@ -46,11 +46,8 @@ def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_o
             return {name: f.result() for name, f in futures.items()}
 
     def grain_views(grain: str) -> dict[str, DataFrame]:
-        # one aggregation per grain, checkpointed, then each of its views is a projection
-        measures_fn, needs_zones, projections = V.GRAINS[grain]
-        measures = measures_fn(clean_trips, zones) if needs_zones else measures_fn(clean_trips)
-        measures = measures.checkpoint(eager=True)
-        return {name: warehouse.replace(project(measures), VIEW_NAMESPACE, name) for name, project in projections.items()}
+        views = V.views_of_grain(grain, clean_trips, zones)
+        return {name: warehouse.replace(view, VIEW_NAMESPACE, name) for name, view in views.items()}
 
     shared = {name for _, _, projections in V.GRAINS.values() for name in projections}
     tasks = {f"grain:{g}": (lambda g=g: grain_views(g)) for g in V.GRAINS}

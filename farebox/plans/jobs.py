@@ -145,20 +145,20 @@ def trip_duration_analysis(spark, tables_dir):
 
 # ---------------------------------------------------------------- reports
 
-def daily_demand(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_demand")
+def daily_demand(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_demand", as_of_year)
 
 
-def weekly_demand(spark, tables_dir):
-    return report_job(spark, tables_dir, "weekly_demand")
+def weekly_demand(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "weekly_demand", as_of_year)
 
 
-def monthly_demand(spark, tables_dir):
-    return report_job(spark, tables_dir, "monthly_demand")
+def monthly_demand(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "monthly_demand", as_of_year)
 
 
-def quarterly_demand(spark, tables_dir):
-    return report_job(spark, tables_dir, "quarterly_demand")
+def quarterly_demand(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "quarterly_demand", as_of_year)
 
 
 def borough_hourly_demand(spark, tables_dir):
@@ -169,72 +169,72 @@ def hour_borough_pivot(spark, tables_dir):
     return R.hour_borough_pivot(view_of(spark, tables_dir, "peak_hours_by_zone"), zone_boroughs(spark, tables_dir))
 
 
-def monthly_trip_trend(spark, tables_dir):
-    return report_job(spark, tables_dir, "monthly_trip_trend")
+def monthly_trip_trend(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "monthly_trip_trend", as_of_year)
 
 
-def top_pickup_zones(spark, tables_dir):
-    return report_job(spark, tables_dir, "top_pickup_zones")
+def top_pickup_zones(spark, tables_dir, as_of_year: int | None = None, k: int = 10):
+    return report_job(spark, tables_dir, "top_pickup_zones", as_of_year, k=k)
 
 
-def borough_weekday_pivot(spark, tables_dir):
-    return report_job(spark, tables_dir, "borough_weekday_pivot")
+def borough_weekday_pivot(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "borough_weekday_pivot", as_of_year)
 
 
-def daily_avg_distance(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_avg_distance")
+def daily_avg_distance(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_avg_distance", as_of_year)
 
 
-def passenger_share(spark, tables_dir):
-    return report_job(spark, tables_dir, "passenger_share")
+def passenger_share(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "passenger_share", as_of_year)
 
 
-def season_passenger_share(spark, tables_dir):
-    return report_job(spark, tables_dir, "season_passenger_share")
+def season_passenger_share(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "season_passenger_share", as_of_year)
 
 
-def daily_passenger_mix(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_passenger_mix")
+def daily_passenger_mix(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_passenger_mix", as_of_year)
 
 
-def daily_revenue_components(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_revenue_components")
+def daily_revenue_components(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_revenue_components", as_of_year)
 
 
-def monthly_revenue(spark, tables_dir):
-    return report_job(spark, tables_dir, "monthly_revenue")
+def monthly_revenue(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "monthly_revenue", as_of_year)
 
 
-def revenue_by_granularity(spark, tables_dir):
-    return report_job(spark, tables_dir, "revenue_by_granularity")
+def revenue_by_granularity(spark, tables_dir, as_of_year: int | None = None, weekend_days=(1, 7)):
+    return report_job(spark, tables_dir, "revenue_by_granularity", as_of_year, weekend_days=weekend_days)
 
 
-def borough_pair_fare(spark, tables_dir):
-    return report_job(spark, tables_dir, "borough_pair_fare")
+def borough_pair_fare(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "borough_pair_fare", as_of_year)
 
 
-def hourly_avg_fare(spark, tables_dir):
-    return report_job(spark, tables_dir, "hourly_avg_fare")
+def hourly_avg_fare(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "hourly_avg_fare", as_of_year)
 
 
-def fare_vs_distance(spark, tables_dir):
-    return report_job(spark, tables_dir, "fare_vs_distance")
+def fare_vs_distance(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "fare_vs_distance", as_of_year)
 
 
-def payment_share(spark, tables_dir):
-    return report_job(spark, tables_dir, "payment_share")
+def payment_share(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "payment_share", as_of_year)
 
 
-def daily_payment_share(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_payment_share")
+def daily_payment_share(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_payment_share", as_of_year)
 
 
-def monthly_tip_frequency(spark, tables_dir):
-    return report_job(spark, tables_dir, "monthly_tip_frequency")
+def monthly_tip_frequency(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "monthly_tip_frequency", as_of_year)
 
 
-def tip_by_borough(spark, tables_dir):
-    return report_job(spark, tables_dir, "tip_by_borough")
+def tip_by_borough(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "tip_by_borough", as_of_year)
 
 
 def tip_hour_borough_pivot(spark, tables_dir, as_of_year: int | None = None):
@@ -243,48 +243,48 @@ def tip_hour_borough_pivot(spark, tables_dir, as_of_year: int | None = None):
     return R.tip_hour_borough_pivot(view, zone_boroughs(spark, tables_dir), as_of_year=last)
 
 
-def daily_charge_components(spark, tables_dir):
-    return report_job(spark, tables_dir, "daily_charge_components")
+def daily_charge_components(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "daily_charge_components", as_of_year)
 
 
-def borough_volume(spark, tables_dir):
-    return report_job(spark, tables_dir, "borough_volume")
+def borough_volume(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "borough_volume", as_of_year)
 
 
-def borough_daily_trend(spark, tables_dir):
-    return report_job(spark, tables_dir, "borough_daily_trend")
+def borough_daily_trend(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "borough_daily_trend", as_of_year)
 
 
-def airport_volume(spark, tables_dir):
-    return report_job(spark, tables_dir, "airport_volume")
+def airport_volume(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "airport_volume", as_of_year)
 
 
-def airport_daily_trend(spark, tables_dir):
-    return report_job(spark, tables_dir, "airport_daily_trend")
+def airport_daily_trend(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "airport_daily_trend", as_of_year)
 
 
-def airport_fare_vs_distance(spark, tables_dir):
-    return report_job(spark, tables_dir, "airport_fare_vs_distance")
+def airport_fare_vs_distance(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "airport_fare_vs_distance", as_of_year)
 
 
-def rate_code_volume(spark, tables_dir):
-    return report_job(spark, tables_dir, "rate_code_volume")
+def rate_code_volume(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "rate_code_volume", as_of_year)
 
 
-def borough_rate_mix(spark, tables_dir):
-    return report_job(spark, tables_dir, "borough_rate_mix")
+def borough_rate_mix(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "borough_rate_mix", as_of_year)
 
 
-def rate_code_fare_distribution(spark, tables_dir):
-    return report_job(spark, tables_dir, "rate_code_fare_distribution")
+def rate_code_fare_distribution(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "rate_code_fare_distribution", as_of_year)
 
 
-def monthly_duration(spark, tables_dir):
-    return report_job(spark, tables_dir, "monthly_duration")
+def monthly_duration(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "monthly_duration", as_of_year)
 
 
-def weekday_duration(spark, tables_dir):
-    return report_job(spark, tables_dir, "weekday_duration")
+def weekday_duration(spark, tables_dir, as_of_year: int | None = None):
+    return report_job(spark, tables_dir, "weekday_duration", as_of_year)
 
 
 # ------------------------------------------------------- profiles, quantiles

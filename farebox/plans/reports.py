@@ -287,20 +287,18 @@ def monthly_tip_frequency(view: DataFrame, as_of_year: int | None = None) -> Dat
     """Mean tip frequency per month, labelled by the month's last day, with
     every month between the first and the last present (NULL when empty).
 
-    The month spine is generated from the min and max month with
-    ``sequence``, so no month list passes through the driver.
+    Each month is followed by the empty months up to the next one, so the
+    view is read once.  The window runs over one row per month.
     """
     v = _windowed(view, ["trip_date"], as_of_year)
-    monthly = v.groupBy(cal.month_end("trip_date").alias("month_end")).agg(
-        _mean_cents("tip_frequency_percentage")
+    monthly = v.groupBy(F.trunc("trip_date", "month").alias("_first")).agg(_mean_cents("tip_frequency_percentage"))
+    following = F.lead("_first").over(Window.orderBy("_first"))
+    last_empty = F.greatest(F.col("_first"), F.coalesce(F.add_months(following, -1), F.col("_first")))
+    months = monthly.withColumn("_months", F.sequence("_first", last_empty, F.expr("INTERVAL 1 MONTH")))
+    return months.select(F.explode("_months").alias("_month"), "_first", "tip_frequency_percentage").select(
+        F.last_day("_month").alias("month_end"),
+        F.when(F.col("_month") == F.col("_first"), F.col("tip_frequency_percentage")).alias("tip_frequency_percentage"),
     )
-    bounds = monthly.agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
-    spine = bounds.select(
-        F.explode(
-            F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start")
-    ).select(F.last_day("month_start").alias("month_end"))
-    return spine.join(monthly, "month_end", "left")
 
 
 def tip_by_borough(view: DataFrame, as_of_year: int | None = None) -> DataFrame:

@@ -11,34 +11,26 @@ carries one date instead of five keys.  Money is aggregated in whole cents
 (see ``farebox.functions.money``).  Zone names come from a broadcast join
 on zone id; names group as stored, so ids sharing a name merge.
 
-Twelve views are projections or small roll-ups of three aggregations of
-"measures" (counts and exact sums), one per grain:
-
-* :func:`trip_cube`, per pickup date, hour, payment code and rider category:
-  ``demand_over_time``, ``passenger_trends_by_season``,
-  ``total_fare_revenue_over_time``, ``payment_type_trends``,
-  ``additional_charges_revenue``, ``trip_duration_analysis``;
-* :func:`hourly_borough_measures`, per date, pickup hour and borough pair:
-  ``avg_trip_distance_analysis``, ``avg_fare_analysis``,
-  ``tipping_behavior_analysis``;
-* :func:`zone_pair_measures`, per date and zone pair:
-  ``popular_pickup_dropoff``, ``trip_volume_by_borough``,
-  ``airport_trips_analysis``;
-Roll-ups from a grain only add measures, so they are exact.  A grain is
-shared only where it costs little: the trip cube has a few hundred rows per
-date, and the other two are their views' own grains.  ``peak_hours_by_zone``
-and ``rate_code_analysis`` aggregate directly at their own coarse grains; a
-shared grain fine enough for both would shuffle far more partial rows than
-the scan it saves.
-
-A single view reads only the measures it uses (Catalyst prunes the other
-aggregates and, with them, their scan columns); a refresh of all views
-computes each grain once and derives its views from it (see
-:data:`GRAINS`), five trip scans in all.
+A single view groups the trips once, by its own keys, and computes only the
+measures it uses (Catalyst prunes the other aggregates and, with them, their
+scan columns).  Where all views are wanted, twelve of them are derived from
+three shared aggregations of "measures" (counts and exact sums), see
+:data:`GRAINS`:
+
+* :func:`trip_cube`, per pickup date, hour, payment code and rider category;
+* :func:`hourly_borough_measures`, per date, pickup hour and borough pair;
+* :func:`zone_pair_measures`, per date and zone pair.
+
+Roll-ups from a grain only add measures, so they are exact.
+``peak_hours_by_zone`` and ``rate_code_analysis`` always aggregate on their
+own: a shared grain fine enough for both would shuffle far more partial rows
+than the scan it saves.  All fourteen views thus take five trip scans.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +39,7 @@ from farebox.functions import codes
 from farebox.functions.money import cents, round_half_away_ratio, rounded_mean, rounded_percentage
 from farebox.operators.cleaning import card_trips
 from farebox.operators.zones import airport_trips, join_both_zones, join_pickup_zone
+from farebox.session import ensure_checkpoint_dir
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -58,6 +51,7 @@ def _date_parts(*parts: str) -> list:
     make = {
         "year": lambda: cal.year_of(d),
         "month": lambda: cal.month_of(d),
+        "day": lambda: cal.day_of_month(d),
         "week": lambda: cal.sunday_week(d),
         "weekday": lambda: cal.weekday_sunday1(d),
         "season": lambda: cal.season(cal.month_of(d)),
@@ -92,23 +86,25 @@ REVENUE_COLUMNS = {
 }
 
 
-def trip_cube(trips: DataFrame, scale: int = 100) -> DataFrame:
-    """Counts and exact sums per pickup date, hour, payment code and rider category.
+CUBE_KEYS = ["trip_date", "pickup_hour", "payment_type", "passenger_category"]
+
+
+def trip_measures(trips: DataFrame, keys: list[str], scale: int = 100) -> DataFrame:
+    """Counts and exact sums per ``keys``, some of :data:`CUBE_KEYS`.
 
-    At most a few hundred rows per date, whatever the trip count, so the
-    views built from it roll up tiny inputs.  The combined charge (tax +
-    congestion + airport fee) is added per row, so a NULL in any of the
-    three removes that row from the combined sum; durations are whole
-    minutes, truncated toward zero.
+    The combined charge (tax + congestion + airport fee) is added per row, so
+    a NULL in any of the three removes that row from the combined sum;
+    durations are whole minutes, truncated toward zero.
     """
     combined = cents("mta_tax", scale) + cents("congestion_surcharge", scale) + cents("airport_fee", scale)
     minutes = cal.whole_minutes(PICKUP, DROPOFF)
-    return trips.groupBy(
-        cal.trip_date(PICKUP).alias("trip_date"),
-        cal.hour_of(PICKUP).alias("pickup_hour"),
-        "payment_type",
-        codes.passenger_category("passenger_count").alias("passenger_category"),
-    ).agg(
+    columns = {
+        "trip_date": cal.trip_date(PICKUP),
+        "pickup_hour": cal.hour_of(PICKUP),
+        "payment_type": F.col("payment_type"),
+        "passenger_category": codes.passenger_category("passenger_count"),
+    }
+    return trips.groupBy(*[columns[k].alias(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("total_trips"),
         *[_sum_units(src, out, scale) for out, src in REVENUE_COLUMNS.items()],
         _sum_units("mta_tax", "mta", scale),
@@ -120,22 +116,21 @@ def trip_cube(trips: DataFrame, scale: int = 100) -> DataFrame:
     )
 
 
+def trip_cube(trips: DataFrame, scale: int = 100) -> DataFrame:
+    """The measures by all four keys: at most a few hundred rows per date, whatever the trip count."""
+    return trip_measures(trips, CUBE_KEYS, scale)
+
+
 def _roll_up(m: DataFrame, keys: list, measures: list[str]) -> DataFrame:
     """Sum ``measures`` of a grain over ``keys``: exact, since the measures are counts and sums."""
     return m.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
 
-_DAILY_MEASURES = ["total_trips"] + [f"_s_{out}" for out in REVENUE_COLUMNS] + [
-    "_s_mta", "_s_air", "_s_comb", "_n_comb"]
-
-
-def demand_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    daily = _roll_up(cube, ["trip_date"], ["total_trips"])
+def _demand(daily: DataFrame, scale: int) -> DataFrame:
     return daily.select("trip_date", *_date_parts("year", "month", "week", "weekday"), "total_trips")
 
 
-def revenue_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    daily = _roll_up(cube, ["trip_date"], [f"_s_{out}" for out in REVENUE_COLUMNS])
+def _revenue(daily: DataFrame, scale: int) -> DataFrame:
     return daily.select(
         "trip_date",
         *_date_parts("year", "month", "week", "weekday"),
@@ -143,8 +138,7 @@ def revenue_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
     )
 
 
-def charges_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    daily = _roll_up(cube, ["trip_date"], _DAILY_MEASURES)
+def _charges(daily: DataFrame, scale: int) -> DataFrame:
     return daily.select(
         "trip_date",
         *_date_parts("year", "month"),
@@ -157,19 +151,88 @@ def charges_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
     )
 
 
+def _passengers(m: DataFrame, scale: int) -> DataFrame:
+    return m.select("trip_date", *_date_parts("year", "month", "season"), "passenger_category", "total_trips")
+
+
+def _payments(m: DataFrame, scale: int) -> DataFrame:
+    with_daily = m.withColumn("daily_total_trips", F.sum("total_trips").over(Window.partitionBy("trip_date")))
+    return with_daily.select(
+        "trip_date",
+        *_date_parts("year", "month", "week"),
+        codes.payment_method("payment_type").alias("payment_method"),
+        "total_trips",
+        "daily_total_trips",
+        rounded_percentage(F.col("total_trips"), F.col("daily_total_trips")).alias("payment_percentage"),
+    )
+
+
+def _durations(m: DataFrame, scale: int) -> DataFrame:
+    mean = round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)
+    return m.select(
+        *_date_parts("year", "month", "day"),
+        F.col("pickup_hour").alias("hour"),
+        mean.alias("avg_trip_duration_min"),
+        "total_trips",
+    )
+
+
+# View name -> (its keys, its columns from measures by these keys)
+CUBE_VIEWS = {
+    "demand_over_time": (["trip_date"], _demand),
+    "passenger_trends_by_season": (["trip_date", "passenger_category"], _passengers),
+    "total_fare_revenue_over_time": (["trip_date"], _revenue),
+    "payment_type_trends": (["trip_date", "payment_type"], _payments),
+    "additional_charges_revenue": (["trip_date"], _charges),
+    "trip_duration_analysis": (["trip_date", "pickup_hour"], _durations),
+}
+
+
+def _cube_view(name: str, trips: DataFrame, scale: int = 100) -> DataFrame:
+    """One view on its own: trips grouped once, by the view's keys."""
+    keys, columns = CUBE_VIEWS[name]
+    return columns(trip_measures(trips, keys, scale), scale)
+
+
+def view_from_cube(name: str, cube: DataFrame, scale: int = 100) -> DataFrame:
+    """The same view from a trip cube that is there already."""
+    keys, columns = CUBE_VIEWS[name]
+    return columns(_roll_up(cube, keys, [c for c in cube.columns if c not in CUBE_KEYS]), scale)
+
+
 def demand_over_time(trips: DataFrame) -> DataFrame:
     """Trips per pickup date with year, month, Sunday-based week and weekday."""
-    return demand_from_cube(trip_cube(trips))
+    return _cube_view("demand_over_time", trips)
 
 
 def total_fare_revenue_over_time(trips: DataFrame, scale: int = 100) -> DataFrame:
     """Unrounded (exact to the cent) revenue sums per pickup date; NULL when all inputs are NULL."""
-    return revenue_from_cube(trip_cube(trips, scale), scale)
+    return _cube_view("total_fare_revenue_over_time", trips, scale)
 
 
 def additional_charges_revenue(trips: DataFrame, scale: int = 100) -> DataFrame:
     """Daily tax, congestion and airport charge revenue, and their per-row combination."""
-    return charges_from_cube(trip_cube(trips, scale), scale)
+    return _cube_view("additional_charges_revenue", trips, scale)
+
+
+def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
+    """Single versus multiple passenger trips per date, with the season."""
+    return _cube_view("passenger_trends_by_season", trips)
+
+
+def payment_type_trends(trips: DataFrame) -> DataFrame:
+    """Daily trips per payment code and each code's share of the day.
+
+    Grouped by the code, labelled afterwards: codes without a label keep a
+    row each with a NULL ``payment_method``.  The daily total is a window
+    over the small aggregated rows (a few codes per date), not over trips.
+    """
+    return _cube_view("payment_type_trends", trips)
+
+
+def trip_duration_analysis(trips: DataFrame) -> DataFrame:
+    """Mean whole-minute duration per pickup year, month, day and hour."""
+    return _cube_view("trip_duration_analysis", trips)
 
 
 # ------------------------------------- per date, pickup hour and borough pair
@@ -284,8 +347,11 @@ ZONE_NAMES = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"
 def zone_pair_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
     """Trips and exact total and distance sums per pickup date and
     pickup-to-drop-off borough and zone names."""
-    zoned = join_both_zones(trips, zones)
-    return zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *ZONE_NAMES).agg(
+    return _fares_and_distances(join_both_zones(trips, zones), ZONE_NAMES, scale)
+
+
+def _fares_and_distances(zoned: DataFrame, keys: list, scale: int) -> DataFrame:
+    return zoned.groupBy(cal.trip_date(PICKUP).alias("trip_date"), *keys).agg(
         F.count(F.lit(1)).alias("total_trips"),
         _sum_units("total_amount", "avg_fare", scale),
         _count_of("total_amount", "avg_fare"),
@@ -374,78 +440,33 @@ def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) ->
     )
 
 
-def passengers_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    agg = _roll_up(cube, ["trip_date", "passenger_category"], ["total_trips"])
-    return agg.select("trip_date", *_date_parts("year", "month", "season"), "passenger_category", "total_trips")
-
-
-def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
-    """Single versus multiple passenger trips per date, with the season."""
-    return passengers_from_cube(trip_cube(trips))
-
-
-def payments_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    agg = _roll_up(cube, ["trip_date", "payment_type"], ["total_trips"])
-    with_daily = agg.withColumn("daily_total_trips", F.sum("total_trips").over(Window.partitionBy("trip_date")))
-    return with_daily.select(
+def _airport_days(m: DataFrame, scale: int) -> DataFrame:
+    return m.select(
         "trip_date",
-        *_date_parts("year", "month", "week"),
-        codes.payment_method("payment_type").alias("payment_method"),
+        *_date_parts("year", "month"),
+        "airport",
         "total_trips",
-        "daily_total_trips",
-        rounded_percentage(F.col("total_trips"), F.col("daily_total_trips")).alias("payment_percentage"),
-    )
-
-
-def payment_type_trends(trips: DataFrame) -> DataFrame:
-    """Daily trips per payment code and each code's share of the day.
-
-    Grouped by the code, labelled afterwards: codes without a label keep a
-    row each with a NULL ``payment_method``.  The daily total is a window
-    over the small aggregated rows (a few codes per date), not over trips.
-    """
-    return payments_from_cube(trip_cube(trips))
-
-
-def durations_from_cube(cube: DataFrame, scale: int = 100) -> DataFrame:
-    d = F.col("trip_date")
-    agg = _roll_up(
-        cube,
-        [cal.year_of(d).alias("year"), cal.month_of(d).alias("month"), cal.day_of_month(d).alias("day"),
-         F.col("pickup_hour").alias("hour")],
-        ["_s_min", "_n_min", "total_trips"],
+        _mean_r2("avg_fare", scale),
+        _mean_r2("avg_distance", scale),
     )
-    mean = round_half_away_ratio(F.col("_s_min") * F.lit(100), F.col("_n_min")).cast("double") / F.lit(100.0)
-    return agg.select("year", "month", "day", "hour", mean.alias("avg_trip_duration_min"), "total_trips")
-
-
-def trip_duration_analysis(trips: DataFrame) -> DataFrame:
-    """Mean whole-minute duration per pickup year, month, day and hour."""
-    return durations_from_cube(trip_cube(trips))
 
 
 def airports_from_zone_pairs(m: DataFrame, scale: int = 100, airports=codes.AIRPORT_ZONES) -> DataFrame:
-    # a filter on group keys: Catalyst applies it below the zone-pair aggregation
     agg = _roll_up(
         airport_trips(m, airports),
         ["trip_date", codes.airport_of("pickup_zone", "dropoff_zone", airports).alias("airport")],
         ["total_trips", "_s_avg_fare", "_n_avg_fare", "_s_avg_distance", "_n_avg_distance"],
     )
-    return agg.select(
-        "trip_date",
-        *_date_parts("year", "month"),
-        "airport",
-        "total_trips",
-        _mean_r2("avg_fare", scale),
-        _mean_r2("avg_distance", scale),
-    )
+    return _airport_days(agg, scale)
 
 
 def airport_trips_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100,
                            airports=codes.AIRPORT_ZONES) -> DataFrame:
     """Daily trips per airport (first of JFK, LaGuardia, Newark at either end)
     with rounded mean total and distance."""
-    return airports_from_zone_pairs(zone_pair_measures(trips, zones, scale), scale, airports)
+    zoned = airport_trips(join_both_zones(trips, zones), airports)
+    airport = codes.airport_of("pickup_zone", "dropoff_zone", airports).alias("airport")
+    return _airport_days(_fares_and_distances(zoned, [airport], scale), scale)
 
 
 # View name -> (function, needs zones)
@@ -468,14 +489,7 @@ VIEWS = {
 
 # Grains: name -> (measures function, needs zones, {view: projection of the measures})
 GRAINS = {
-    "trip_cube": (trip_cube, False, {
-        "demand_over_time": demand_from_cube,
-        "passenger_trends_by_season": passengers_from_cube,
-        "total_fare_revenue_over_time": revenue_from_cube,
-        "payment_type_trends": payments_from_cube,
-        "additional_charges_revenue": charges_from_cube,
-        "trip_duration_analysis": durations_from_cube,
-    }),
+    "trip_cube": (trip_cube, False, {name: partial(view_from_cube, name) for name in CUBE_VIEWS}),
     "hourly_borough": (hourly_borough_measures, True, {
         "avg_trip_distance_analysis": distance_from_hourly,
         "avg_fare_analysis": fares_from_hourly,
@@ -504,11 +518,24 @@ def build_view(name: str, clean_trips: DataFrame, zones: DataFrame | None = None
     return fn(clean_trips, zones) if needs_zones else fn(clean_trips)
 
 
-def publish_views(clean_trips: DataFrame, zones: DataFrame, names=None) -> dict[str, DataFrame]:
-    """Register each view as a temporary view under its name, readable from SQL."""
+def views_of_grain(grain: str, clean_trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The views that share a grain, from one aggregation that is written to the checkpoint folder."""
+    measures_fn, needs_zones, projections = GRAINS[grain]
+    ensure_checkpoint_dir(clean_trips.sparkSession)
+    measures = (measures_fn(clean_trips, zones) if needs_zones else measures_fn(clean_trips)).checkpoint()
+    return {name: project(measures) for name, project in projections.items()}
+
+
+def publish_views(clean_trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """Register each view as a temporary view under its name, readable from SQL.
+
+    Views that share a grain show the trips as they were when published, so
+    reading them never scans the trips again.
+    """
     out = {}
-    for name in names or VIEWS:
-        df = build_view(name, clean_trips, zones)
-        df.createOrReplaceTempView(name)
-        out[name] = df
+    for grain in GRAINS:
+        out.update(views_of_grain(grain, clean_trips, zones))
+    out.update({name: build_view(name, clean_trips, zones) for name in VIEWS if name not in out})
+    for name, view in out.items():
+        view.createOrReplaceTempView(name)
     return out

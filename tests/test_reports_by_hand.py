@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.plans import jobs
 from farebox.plans import reports as R
 from farebox.plans import views as V
 from farebox.schema import TRIP_SCHEMA
@@ -165,3 +166,64 @@ def test_published_views_can_be_read_by_name(spark):
     V.publish_views(trips, zones(spark))
     counts = {name: spark.table(name).count() for name in ("demand_over_time", "peak_hours_by_zone", "airport_trips_analysis")}
     assert counts == {"demand_over_time": 1, "peak_hours_by_zone": 2, "airport_trips_analysis": 1}
+
+
+def test_riders_durations_and_distances_by_hand(spark):
+    winter, summer = dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 7, 5, 8, 59)
+    trips = frame(spark, [trip(winter, riders=1.0, minutes=10, dist=1.0), trip(winter, riders=3.0, minutes=15, dist=4.0),
+                          trip(summer, riders=2.0, minutes=7, dist=0.5), trip(summer, riders=1.0, minutes=8, dist=1.0, pu=5)])
+    riders = {(r.season, r.passenger_category): r.total_trips for r in V.passenger_trends_by_season(trips).collect()}
+    assert len(riders) == 4 and set(riders.values()) == {1} and {season for season, _ in riders} == {"Winter", "Summer"}
+    durations = {tuple(r) for r in V.trip_duration_analysis(trips).collect()}
+    assert durations == {(2024, 1, 5, 8, 12.5, 2), (2024, 7, 5, 8, 7.5, 2)}
+    distances = {(str(r.trip_date), r.pickup_borough): (r.season, r.avg_trip_distance)
+                 for r in V.avg_trip_distance_analysis(trips, zones(spark)).collect()}
+    assert distances == {("2024-01-05", "Harborview"): ("Winter", 2.5), ("2024-07-05", "Harborview"): ("Summer", 0.5),
+                         ("2024-07-05", "Northbank"): ("Summer", 1.0)}
+
+
+def test_rate_codes_by_hand(spark):
+    day = dt.datetime(2024, 5, 1, 8)
+    flat = trip(day, total=70.0, pu=2)
+    trips = frame(spark, [trip(day, total=10.0), trip(day, total=10.01), (*flat[:5], 2.0, *flat[6:])])
+    rows = {(r.pickup_borough, r.RateCodeID): (r.year, r.month, r.total_trips, r.avg_fare)
+            for r in V.rate_code_analysis(trips, zones(spark)).collect()}
+    assert rows == {("Harborview", 1.0): (2024, 5, 2, 10.01), ("Eastmarch", 2.0): (2024, 5, 1, 70.0)}
+
+
+def test_pivots_by_hand(spark):
+    day = dt.datetime(2024, 5, 1, 8)
+    trips = frame(spark, [trip(day, tip=3.0), trip(day, tip=0.0), trip(day, pu=5, tip=1.5), trip(day.replace(hour=9), pu=5, pay=2)])
+    boroughs = ["Eastmarch", "Harborview", "Northbank"]
+    counts = R.hour_borough_pivot(V.peak_hours_by_zone(trips, zones(spark)), boroughs)
+    assert {tuple(r) for r in counts.collect()} == {(8, None, 2, 1), (9, None, None, 1)}
+    tips = R.tip_hour_borough_pivot(V.tipping_behavior_analysis(trips, zones(spark)), boroughs, 2025)
+    assert [tuple(r) for r in tips.collect()] == [(8, None, 10.0, 10.0)]
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """A tables folder with a few made-up trips on three days."""
+    days = [dt.datetime(2024, 5, 3, 9), dt.datetime(2024, 5, 1, 8), dt.datetime(2023, 5, 2, 8)]
+    rows = [trip(day, total=total) for day, total in zip(days, (30.0, 10.0, 20.0))] + [trip(days[1], total=40.0, pu=2)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/trip_records.parquet")
+    zones(spark).write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    return str(tmp_path)
+
+
+def test_fare_quartiles_by_hand(spark, folder):
+    rows = {r.pickup_borough: tuple(r)[1:] for r in jobs.fare_quantiles_approx(spark, folder).collect()}
+    assert rows == {"Harborview": (3, 10.0, 20.0, 30.0), "Eastmarch": (1, 40.0, 40.0, 40.0)}
+
+
+def test_views_and_reports_come_in_order(spark, folder):
+    assert [str(r.trip_date) for r in jobs.demand_over_time(spark, folder).collect()] == ["2023-05-02", "2024-05-01", "2024-05-03"]
+    assert [r.total_trips for r in jobs.peak_hours_by_zone(spark, folder).collect()] == [2, 1, 1]
+    assert [tuple(r) for r in jobs.borough_volume(spark, folder).collect()] == [("Harborview", 3), ("Eastmarch", 1)]
+    assert [r.day_of_week for r in jobs.weekday_duration(spark, folder).collect()] == ["Tuesday", "Wednesday", "Friday"]
+
+
+def test_reports_take_the_last_year_and_the_weekend(spark, folder):
+    assert [r.total_trips for r in jobs.monthly_demand(spark, folder, as_of_year=2023).collect()] == [1]
+    series = jobs.revenue_by_granularity(spark, folder, weekend_days=(6,)).where("granularity = 'year' AND day_type = 'weekends'")
+    assert [(r.period, r.total_revenue) for r in series.collect()] == [("2024", 30.0)]
