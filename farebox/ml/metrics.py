@@ -2,9 +2,8 @@
 
 All metrics but the median come from one aggregation pass.  The median
 absolute error is exact: :func:`exact_quantile` narrows the value range
-with histograms (one small aggregation per round) until the rank it needs
-falls among few enough distinct values to read them, so no task or driver
-ever holds the whole column.
+with histograms (one small aggregation per round) until few rows are left
+around the rank it needs, so no task or driver ever holds the whole column.
 """
 
 from __future__ import annotations
@@ -14,56 +13,49 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import ensure_checkpoint_dir
+
 HISTOGRAM_BINS = 4096
 READ_LIMIT = 100_000
 
 
-def _kth_smallest(values: DataFrame, col: str, k: int, lo: float, hi: float) -> float:
-    """The k-th smallest (0-based) value of ``col``; ``lo`` and ``hi`` are its min and max."""
-    c = F.col(col)
-    current, below = values, 0
-    while True:
-        distinct = current.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        if lo == hi or distinct.limit(READ_LIMIT + 1).count() <= READ_LIMIT:
-            acc = below
-            for row in distinct.orderBy("v").collect():
-                acc += row["n"]
-                if acc > k:
-                    return float(row["v"])
-            raise RuntimeError("rank outside the column")
-        width = (hi - lo) / HISTOGRAM_BINS
-        b = F.least(F.floor((c - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(HISTOGRAM_BINS - 1))
-        hist = current.groupBy(b.alias("b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")
-        ).collect()
-        acc = below
-        for row in sorted(hist, key=lambda r: r["b"]):
-            if acc + row["n"] > k:
-                # keep only this bin's rows: the same expression decides membership
-                current, below = current.where(b == F.lit(row["b"])), acc
-                lo, hi = float(row["lo"]), float(row["hi"])
-                break
-            acc += row["n"]
-        else:
-            raise RuntimeError("rank outside the column")
+def _values_at(values: DataFrame, col: str, k: int, n: int, lo: float, hi: float) -> tuple[float, float]:
+    """The k-th smallest (0-based) of ``n`` values and the one after it (the last again at the end).
+
+    ``lo`` and ``hi`` are the smallest and largest value.
+    """
+    c, after = F.col(col), hi
+    while lo < hi and n > READ_LIMIT:
+        share = (c - F.lit(lo)) / F.lit(hi - lo)
+        bin_ = F.least(F.floor(share * HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS - 1)).alias("bin")
+        bins = values.where(c.between(lo, hi)).groupBy(bin_).agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
+        rows = sorted(bins.collect())
+        at = 0
+        while k >= rows[at]["n"]:
+            k -= rows[at]["n"]
+            at += 1
+        if at + 1 < len(rows):
+            after = rows[at + 1]["lo"]
+        _, n, lo, hi = rows[at]
+    if lo == hi:
+        return lo, lo if k + 1 < n else after
+    near = sorted(row[0] for row in values.where(c.between(lo, hi)).collect())
+    return near[k], near[k + 1] if k + 1 < len(near) else after
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     """Quantile ``q`` of the non-NULL values, interpolated linearly between
-    order statistics at position q * (n - 1) (as NumPy's default)."""
-    vals = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    n = stats["n"]
+    order statistics at position q * (n - 1) (as NumPy's default).
+
+    ``df`` is read once for every histogram; store it first if it is costly.
+    """
+    values = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n, lo, hi = values.agg(F.count(F.lit(1)), F.min("_v"), F.max("_v")).first()
     if not n:
         return None
-    pos = q * (n - 1)
-    k0 = math.floor(pos)
-    frac = pos - k0
-    v0 = _kth_smallest(vals, "_v", k0, float(stats["lo"]), float(stats["hi"]))
-    if frac == 0 or k0 + 1 >= n:
-        return v0
-    v1 = _kth_smallest(vals, "_v", k0 + 1, float(stats["lo"]), float(stats["hi"]))
-    return v0 + (v1 - v0) * frac
+    position = q * (n - 1)
+    low, high = _values_at(values, "_v", math.floor(position), n, lo, hi)
+    return low + (high - low) * (position - math.floor(position))
 
 
 def regression_metrics(predictions: DataFrame, label: str = "total_amount",
@@ -71,19 +63,22 @@ def regression_metrics(predictions: DataFrame, label: str = "total_amount",
     """One row: mean absolute, mean squared, mean squared log and median
     absolute error, R^2 and explained variance (population variances).
 
-    Predictions below 0 count as 0 in the log error.
+    Predictions below 0 count as 0 in the log error.  Labels and predictions
+    are written to the checkpoint folder, so that the model predicts once.
     """
-    y, p = F.col(label), F.col(prediction)
+    ensure_checkpoint_dir(predictions.sparkSession)
+    y, p = F.col("y"), F.col("p")
+    stored = predictions.select(F.col(label).alias("y"), F.col(prediction).alias("p")).checkpoint()
     err = y - p
     log_err = F.log1p(F.greatest(p, F.lit(0.0))) - F.log1p(y)
-    stats = predictions.agg(
+    stats = stored.agg(
         F.avg(F.abs(err)).alias("mean_absolute_error"),
         F.avg(err * err).alias("mean_squared_error"),
         F.avg(log_err * log_err).alias("mean_squared_log_error"),
         F.var_pop(y).alias("_var_y"),
         F.var_pop(err).alias("_var_e"),
     )
-    median = exact_quantile(predictions.select(F.abs(err).alias("_ae")), "_ae", 0.5)
+    median = exact_quantile(stored.select(F.abs(err).alias("error")), "error", 0.5)
     return stats.select(
         "mean_absolute_error",
         "mean_squared_error",

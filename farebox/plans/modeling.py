@@ -1,9 +1,10 @@
 """Model jobs over a tables folder: the model table, features, split, models.
 
-The model table (recent clean card and cash trips) is written once per
-run; the split and the features of every row are then written as one
-table partitioned by ``split``, so each model reads only the partition it
-needs and no step recomputes the split.
+The model table (recent clean card and cash trips) is written first; the
+split and the features of every row are then written as one table
+partitioned by ``split``, so each model reads only the partition it needs and
+no step recomputes the split.  That table and the boosted trees are made
+again when the trip files or the year have changed.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from farebox.ml import models as M
 from farebox.ml import neural
 from farebox.ml.features import ml_features as feature_rows
 from farebox.ml.split import first_rows, split
-from farebox.operators.cleaning import clean, model_subset
+from farebox.operators.cleaning import clean, current_year, model_subset
 from farebox.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from farebox.sources.tables import read_trips
+from farebox.sources.landing import listing_of_folder
+from farebox.sources.tables import read_trips, table_path
 from farebox.sources.warehouse import (
     MODEL_NAMESPACE,
     MODEL_TABLE,
@@ -46,21 +48,30 @@ def build_model_table(spark: SparkSession, tables_dir: str, as_of_year: int | No
     return warehouse.replace(subset.select(*TRIP_COLUMNS), MODEL_NAMESPACE, MODEL_TABLE)
 
 
+def trip_inputs(spark: SparkSession, tables_dir: str, as_of_year: int | None = None) -> str:
+    """A name for the trip files as they are now and the last year that counts."""
+    files = listing_of_folder(spark, table_path(tables_dir, "trip_records"))
+    digest, n = files.agg(F.sum(F.xxhash64("path", "size_bytes", "modified_at").cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    return f"{current_year() if as_of_year is None else as_of_year}_{n}_{int(digest or 0) % (1 << 64):016x}"
+
+
 def build_split_features(spark: SparkSession, tables_dir: str, as_of_year: int | None = None, seed: int = 42):
     """Write the split model table with its features, partitioned by split; return it."""
+    table = f"{SPLIT_FEATURES}_{trip_inputs(spark, tables_dir, as_of_year)}"
     warehouse = Warehouse.for_tables(spark, tables_dir)
     labelled = split(build_model_table(spark, tables_dir, as_of_year), seed=seed)
     rows = feature_rows(labelled, keep=["split"])
-    return warehouse.replace(rows, MODEL_NAMESPACE, SPLIT_FEATURES, ["split"])
+    return warehouse.replace(rows, MODEL_NAMESPACE, table, ["split"])
 
 
-def split_rows(spark: SparkSession, tables_dir: str, which: str, refresh: bool = False) -> DataFrame:
-    """Feature rows of one split ('train', 'validation', 'test'), built first if absent."""
+def split_rows(spark: SparkSession, tables_dir: str, which: str, as_of_year: int | None = None) -> DataFrame:
+    """Feature rows of one split ('train', 'validation', 'test') of the present trips, built first if absent."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
-    if refresh or not warehouse.has(MODEL_NAMESPACE, SPLIT_FEATURES):
-        build_split_features(spark, tables_dir)
+    table = f"{SPLIT_FEATURES}_{trip_inputs(spark, tables_dir, as_of_year)}"
+    if not warehouse.has(MODEL_NAMESPACE, table):
+        build_split_features(spark, tables_dir, as_of_year)
     schema = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("split", T.StringType())])
-    return warehouse.read(MODEL_NAMESPACE, SPLIT_FEATURES, schema).where(F.col("split") == which).select(
+    return warehouse.read(MODEL_NAMESPACE, table, schema).where(F.col("split") == which).select(
         *FEATURE_COLUMNS
     )
 
@@ -92,7 +103,7 @@ def build_feature_tables(spark: SparkSession, tables_dir: str, as_of_year: int |
     build_split_features(spark, tables_dir, as_of_year)
     out = []
     for which, table in (("train", TRAIN_FEATURES), ("test", TEST_FEATURES)):
-        rows = split_rows(spark, tables_dir, which).to(FEATURE_SCHEMA)
+        rows = split_rows(spark, tables_dir, which, as_of_year).to(FEATURE_SCHEMA)
         written = warehouse.replace(rows, MODEL_NAMESPACE, table)
         out.append(written.select(*FEATURE_COLUMNS).withColumn("split", F.lit(which)))
     return out[0].unionByName(out[1])
@@ -103,6 +114,7 @@ def _train_trees(spark, tables_dir, kind, name, cap, log_target=False, **params)
     train = first_rows(split_rows(spark, tables_dir, "train"), cap)
     model = M.fit(kind, train, log_target, **params)
     model_store(warehouse).save(name, model)
+    model_store(warehouse).mark_inputs(spark, name, trip_inputs(spark, tables_dir))
     return model
 
 
@@ -128,10 +140,10 @@ def train_neural_regressor(spark: SparkSession, tables_dir: str, rounds: int = 2
 
 
 def boosted_trees_model(spark: SparkSession, tables_dir: str):
-    """The stored boosted-trees model, trained first if none is stored."""
+    """The stored boosted-trees model, trained first if none is stored for the present trips."""
     warehouse = Warehouse.for_tables(spark, tables_dir)
     store = model_store(warehouse)
-    if path_exists(spark, store.path(BOOSTED_TREES) + "/metadata"):
+    if store.trained_on(spark, BOOSTED_TREES, trip_inputs(spark, tables_dir)):
         return store.load(BOOSTED_TREES)
     return _train_trees(spark, tables_dir, "boosted_trees", BOOSTED_TREES, 10_000)
 

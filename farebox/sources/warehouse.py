@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless it exists."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(p)
+
+
 def completed_writes(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders in ``folder`` whose write Spark has marked as complete, in ascending order."""
     if not path_exists(spark, folder):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from farebox.ml import metrics
 from farebox.ml.metrics import exact_quantile, regression_metrics
 
 
@@ -18,6 +19,15 @@ def test_exact_quantile_matches_numpy(spark, n):
         assert exact_quantile(df, "v", q) == pytest.approx(float(np.quantile(values, q)), rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("q", [0.0, 0.3, 0.5, 0.77, 1.0])
+def test_exact_quantile_by_histograms(spark, monkeypatch, q):
+    monkeypatch.setattr(metrics, "READ_LIMIT", 3)
+    monkeypatch.setattr(metrics, "HISTOGRAM_BINS", 4)
+    values = np.concatenate([np.random.default_rng(1).lognormal(1.0, 2.0, size=60), np.full(31, 2.5)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").coalesce(2).cache()
+    assert exact_quantile(df, "v", q) == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
+
+
 def test_regression_metrics_match_numpy(spark):
     rng = np.random.default_rng(0)
     y = rng.uniform(1, 100, size=500)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.ml.metrics import mean_baseline_mae
 from farebox.plans import modeling as MD
 from farebox.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
+from farebox.sources.tables import read_trips
 
 
 def _mae(df):
@@ -79,6 +80,16 @@ def test_any_stored_model_predicts_is_scored_and_explained(spark, sf001, name, b
     assert len(rows) == 11 and max(r["attribution"] for r in rows) > 0
 
 
+def test_splits_follow_the_trips_and_the_year(spark, sf001, tmp_path):
+    trips = read_trips(spark, sf001)
+    trips.write.parquet(f"{tmp_path}/trip_records.parquet")
+    before = MD.split_rows(spark, str(tmp_path), "train").count()
+    assert MD.split_rows(spark, str(tmp_path), "train", as_of_year=2023).count() == 0 < before
+    assert MD.split_rows(spark, str(tmp_path), "train").count() == before
+    trips.write.mode("append").parquet(f"{tmp_path}/trip_records.parquet")
+    assert MD.split_rows(spark, str(tmp_path), "train").count() > 1.9 * before
+
+
 def test_a_lasting_warehouse_does_not_depend_on_the_application(spark):
     spark.conf.set("spark.farebox.warehouse", "/lasting/")
     try:
