@@ -29,6 +29,7 @@ than the scan it saves.  All fourteen views thus take five trip scans.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -533,8 +534,9 @@ def publish_views(clean_trips: DataFrame, zones: DataFrame) -> dict[str, DataFra
     reading them never scans the trips again.
     """
     out = {}
-    for grain in GRAINS:
-        out.update(views_of_grain(grain, clean_trips, zones))
+    with ThreadPoolExecutor(len(GRAINS)) as pool:  # Spark runs the aggregations side by side
+        for views in pool.map(lambda grain: views_of_grain(grain, clean_trips, zones), GRAINS):
+            out.update(views)
     out.update({name: build_view(name, clean_trips, zones) for name in VIEWS if name not in out})
     for name, view in out.items():
         view.createOrReplaceTempView(name)
