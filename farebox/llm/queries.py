@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontamination, language_id, language_model, line_dedup, neighbours, packing, quality, simhash_dedup, token_files, toxicity
+from farebox.llm import decontamination, language_id, language_model, line_dedup, neighbours, ngram_join, packing, quality, simhash_dedup, token_files, toxicity
 from farebox.llm.shared_files import new_folder
 
 
@@ -43,6 +43,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to boilerplate removal, and a digest of what stays."""
     cleaned = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
