@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import smallest_reachable
@@ -206,38 +206,51 @@ def _consecutive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _shared_prefixes(described: DataFrame) -> DataFrame:
-    """Prefix n-grams found in several sets, with the first and the last of these sets."""
+def _least_common(size: Column, other: Column, percent: int) -> Column:
+    """How many n-grams two linked sets of these sizes have in common at least."""
+    return F.ceil(F.lit(percent) * (size + other) / (100 + percent))
+
+
+def _may_link(size: Column, position: Column, other: Column, place: Column, percent: int) -> Column:
+    """The length and the positional filter for two sets that hold an n-gram at these positions."""
+    most = F.least(position, place) + F.least(size - position, other - place)
+    return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (most >= _least_common(size, other, percent))
+
+
+def _shared_prefixes(described: DataFrame, percent: int) -> DataFrame:
+    """Prefix n-grams found in several sets, with the first of these sets; pairs must pass the filters."""
     entries = described.select("node", "size", F.posexplode("prefix").alias("position", "ngram"))
     same = Window.partitionBy("ngram")
-    return entries.withColumns({"first": F.min("node").over(same), "last": F.max("node").over(same)}).where("first <> last")
+    totals = {"rows": F.count(F.lit(1)), "sizes": F.sum("size"), "positions": F.sum("position"), "first": F.min("node"), "last": F.max("node")}
+    met = entries.withColumns({name: total.over(same) for name, total in totals.items()}).where("first <> last")
+    other, place = F.col("sizes") - F.col("size"), F.col("positions") - F.col("position")
+    likely = (F.col("rows") > 2) | _may_link(F.col("size"), F.col("position"), other, place, percent)
+    return met.where(likely).select("node", "size", "position", "ngram", "first")
 
 
 def _leaders(shared: DataFrame, percent: int) -> DataFrame:
-    """For each node up to two nodes that come first or last at many of its prefix n-grams."""
-    each = shared.select("node", "size", F.explode(F.array("first", "last")).alias("leader"))
-    each = each.groupBy("node", "size", "leader").agg(F.count(F.lit(1)).alias("n"))
-    each = each.where(F.col("n") * 800 >= F.col("size") * (100 - percent))
+    """For each node up to two nodes that come first at many of its prefix n-grams."""
+    each = shared.groupBy("node", "size", F.col("first").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
+    each = each.where(F.col("n") * 400 >= F.col("size") * (100 - percent))
     return each.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "leader"))), 1, 2)["leader"].alias("leaders"))
 
 
 def _other_pairs(shared: DataFrame, leaders: DataFrame, components: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes that no leader has brought together and that may be linked by all filters."""
-    known = shared.drop("first", "last").join(leaders, "node", "left").join(components, "node", "left")
+    known = shared.drop("first").join(leaders, "node", "left").join(components, "node", "left")
     known = known.withColumns({"component": F.coalesce("component", "node"), "leaders": F.coalesce("leaders", F.array().cast("array<long>"))})
     most = F.mode(F.try_element_at("leaders", F.lit(1))).over(Window.partitionBy("ngram"))
     known = known.withColumn("most", most).withColumn("led", F.coalesce(F.array_contains("leaders", F.col("most")), F.lit(False))).drop("most").checkpoint()
     # All nodes with an n-gram's most frequent leader have met, so only the others are paired.
     x, y = known.where("NOT led").alias("x"), known.alias("y")
-    least = F.ceil(F.lit(percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    least = _least_common(F.col("x.size"), F.col("y.size"), percent)
     rest = F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position"))
     pairs = x.join(
         y,
         (F.col("x.ngram") == F.col("y.ngram"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("y.led") | (F.col("x.node") < F.col("y.node")))
-        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-        & (F.least("x.position", "y.position") + rest >= least)
+        & _may_link(*(F.col(c) for c in ("x.size", "x.position", "y.size", "y.position")), percent)
         & ~F.arrays_overlap("x.leaders", "y.leaders"),
     )
     pairs = pairs.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
@@ -268,7 +281,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     _described(docs, sets, percent).write.parquet(folder)
     table = spark.read.parquet(folder)
     described = table.where("node IS NOT NULL AND doc_id IS NOT NULL")
-    shared = _shared_prefixes(described).checkpoint()
+    shared = _shared_prefixes(described, percent).checkpoint()
     leaders = _leaders(shared, percent).checkpoint()
     links = _links_within(leaders.select(F.explode("leaders").alias("group"), "node"), described, docs, sets, percent).checkpoint()
     pairs = _other_pairs(shared, leaders, smallest_reachable(links), described, percent)
