@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from farebox.llm.text_batches import LOWER_ALNUM, as_texts, hashes, mixed, slices, split_words
@@ -26,7 +27,7 @@ MOST_BITS = 24
 BLOCKS = 8
 #: Windows whose starts lie this close are worked on together.
 SPAN = 8192
-#: Benchmarks are held in memory by every task.
+#: Tasks hold so many benchmark items in memory; more are searched for part by part.
 MOST_ITEMS = 200_000
 
 MATCHES = "array<struct<item_id: bigint, similarity: double, first_word: bigint, n_words: bigint>>"
@@ -148,9 +149,15 @@ def benchmark_matches(text: Column | str, benchmark: DataFrame, least: float = 0
     the most similar is given, at a tie the first.
     """
     items = benchmark.selectExpr("cast(item_id AS bigint) item_id", "text").where("text IS NOT NULL AND item_id IS NOT NULL")
-    items = items.limit(MOST_ITEMS + 1).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-    if len(items) > MOST_ITEMS:
-        raise ValueError(f"more than {MOST_ITEMS} benchmark items; search for them part by part")
+    parts = -(-items.count() // MOST_ITEMS)
+    if parts > 1:
+        share = F.pmod(F.xxhash64("item_id"), F.lit(parts))
+        return F.array_sort(F.concat(*(_matches(text, items.where(share == k), least) for k in range(parts))))
+    return _matches(text, items, least)
+
+
+def _matches(text: Column | str, items: DataFrame, least: float) -> Column:
+    items = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     item_ids, texts = items["item_id"].to_pylist(), pa.array(items["text"].to_pylist(), pa.string())
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
 

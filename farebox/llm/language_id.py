@@ -1,14 +1,14 @@
 """Language of a document from several pieces of evidence.
 
 By Bayes' rule the probabilities of a language given the text, the language
-that the page's markup declares, the ending of its address and its host are
-multiplied.  All of them are counted over the whole corpus by grouped
+that the page's markup declares, and its host with the ending of its address
+are multiplied.  All of them are counted over the whole corpus by grouped
 aggregation:
 
 - the text's likelihood comes from the byte trigrams of texts of known
   language;
-- the others come from how often a declared language, an address ending or a
-  host goes with the language that the text alone suggests;
+- the others come from how often a declared language or a host goes with the
+  language that the text alone suggests;
 - a host's shares are drawn towards those of its site, these towards those
   of its address ending, and these towards the shares of all documents, the
   more so the fewer documents there are.
@@ -29,22 +29,24 @@ from farebox.session import ensure_checkpoint_dir
 
 #: Trigrams are hashed to this many bits.
 TRIGRAM_BITS = 16
+NO_TRIGRAM = 1 << TRIGRAM_BITS
 #: Trigrams of one text depend on each other: this many count as one independent observation.
 TRIGRAMS_PER_OBSERVATION = 8
 #: A level of the host hierarchy weighs as much as so many documents of the level below.
 PRIOR_DOCUMENTS = 10.0
-#: More languages than this are taken for a mistake in the column.
-MOST_LANGUAGES = 500
 
 
 def _trigrams(texts: Texts) -> np.ndarray:
-    """The hashed trigram that begins at each byte; the last two of a text run into the next text."""
+    """The hashed trigram that begins at each byte; NO_TRIGRAM at the last two bytes of a text."""
     data = np.append(LOWER[texts.data], np.array([32, 32], np.uint8)).astype(np.uint32)
     gram = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
-    return (gram * np.uint32(2654435761)) >> np.uint32(32 - TRIGRAM_BITS)
+    gram = (gram * np.uint32(2654435761)) >> np.uint32(32 - TRIGRAM_BITS)
+    for back in (1, 2):
+        gram[np.maximum(texts.offsets[1:] - back, texts.offsets[:-1])[np.diff(texts.offsets) > 0]] = NO_TRIGRAM
+    return gram
 
 
-def trigram_likelihoods(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+def trigram_likelihoods(docs: DataFrame, most_languages: int = 500) -> tuple[list[str], np.ndarray]:
     """The languages in column ``lang`` and, for each, the logarithm of every trigram's share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +56,7 @@ def trigram_likelihoods(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.column(1).filter(pa.array(langs.indices.to_numpy(zero_copy_only=False) == k))
                 for part in slices(own):
-                    found = np.bincount(_trigrams(as_texts(part)), minlength=1 << TRIGRAM_BITS)
+                    found = np.bincount(_trigrams(as_texts(part)), minlength=NO_TRIGRAM + 1)[:NO_TRIGRAM]
                     totals[lang] = totals.get(lang, 0) + found
         yield pa.RecordBatch.from_arrays([pa.array([*totals], pa.string()), pa.array([t.astype("<i8").tobytes() for t in totals.values()], pa.binary())], ["lang", "counts"])
 
@@ -63,8 +65,8 @@ def trigram_likelihoods(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         return pa.table({"lang": group["lang"].slice(0, 1), "counts": [total.tobytes()]})
 
     known = docs.where("lang IS NOT NULL AND lang <> ''").select("lang", "text")
-    if known.select("lang").distinct().limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
-        raise ValueError(f"lang holds more than {MOST_LANGUAGES} languages")
+    if known.select("lang").distinct().limit(most_languages + 1).count() > most_languages:
+        raise ValueError(f"lang holds more than {most_languages} languages")
     rows = known.mapInArrow(count, "lang string, counts binary").groupBy("lang").applyInArrow(add, "lang string, counts binary").collect()
     rows.sort()
     counts = np.array([np.frombuffer(r["counts"], "<i8") for r in rows]).reshape(len(rows), 1 << TRIGRAM_BITS) + 0.5
@@ -74,6 +76,7 @@ def trigram_likelihoods(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 def text_evidence(text: Column | str, likelihoods: np.ndarray) -> Column:
     """Per language the logarithm of the text's likelihood; zeros for NULL and empty texts."""
     shifted = likelihoods - likelihoods.mean(axis=0) if len(likelihoods) else likelihoods
+    shifted = np.pad(shifted, ((0, 0), (0, 1)))  # NO_TRIGRAM says nothing
 
     @arrow_udf("array<double>")
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -117,18 +120,19 @@ def _given_language(rows: DataFrame, column: str, totals: list[float]) -> DataFr
     return found.select(column, F.zip_with("n", sizes, lambda x, t: (x + 0.5) / t).alias(f"{column}_likelihood"))
 
 
-def identify_languages(docs: DataFrame, pages: DataFrame) -> DataFrame:
+def identify_languages(docs: DataFrame, pages: DataFrame, most_languages: int = 500) -> DataFrame:
     """doc_id, language, probability and text_language (what the text alone suggests) of every document.
 
     ``docs``: doc_id, text, lang (known languages, NULL if unknown) and
     source.  ``pages``: doc_id, declared and host of the web page a document
     was taken from; of several pages the first in order counts.  A document
     without a page has its source as host.  Missing evidence is left out.
-    Without any known language the language is NULL.  Ties go to the first
+    Without any known language the language is NULL.  More than
+    ``most_languages`` are taken for a mistake in ``lang`` and raise ValueError.  Ties go to the first
     language in alphabetical order.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    languages, likelihoods = trigram_likelihoods(docs)
+    languages, likelihoods = trigram_likelihoods(docs, most_languages)
     if not languages:
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_language"))
     names, n = F.array(*map(F.lit, languages)), len(languages)
@@ -146,10 +150,8 @@ def identify_languages(docs: DataFrame, pages: DataFrame) -> DataFrame:
     totals = _counts(rows, [], n).first()["n"]
     overall = F.array(*(F.lit((t + 1) / (sum(totals) + n)) for t in totals))
     fused = rows.join(_host_priors(rows, overall, n), "host", "left").join(_given_language(rows, "declared", totals), "declared", "left")
-    ending = _given_language(rows.where(F.col("host").contains(".")), "ending", totals)
-    fused = fused.join(ending, "ending", "left")
     score = F.col("evidence")
-    for part in ("host_prior", "declared_likelihood", "ending_likelihood"):
+    for part in ("host_prior", "declared_likelihood"):
         known = F.coalesce(F.col(part), F.array_repeat(F.lit(1.0), n))
         score = F.zip_with(score, known, lambda a, p: a + F.log(p))
     fused = fused.withColumn("score", score).withColumn("best", F.array_max("score"))

@@ -33,6 +33,8 @@ BUCKETS = 1 << 20
 CHUNK = 1 << 14
 #: The suffix filter compares how many n-grams two sets have in each of so many classes.
 CLASSES = 64
+#: A document is compared with all that share one of so many leading documents with it.
+LEADERS = 3
 #: A group with more n-grams is split over several tasks.
 GROUP_NGRAMS = 1 << 22
 #: Up to so many rows are sent to every machine instead of shuffling the texts that they are joined with.
@@ -229,10 +231,10 @@ def _shared_prefixes(described: DataFrame, percent: int) -> DataFrame:
 
 
 def _leaders(shared: DataFrame, percent: int) -> DataFrame:
-    """For each node up to two nodes that come first at many of its prefix n-grams."""
+    """For each node the nodes that come first at most of its prefix n-grams."""
     each = shared.groupBy("node", "size", F.col("first").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
-    each = each.where(F.col("n") * 400 >= F.col("size") * (100 - percent))
-    return each.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "leader"))), 1, 2)["leader"].alias("leaders"))
+    each = each.where(F.col("n") * 800 >= F.col("size") * (100 - percent))
+    return each.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "leader"))), 1, LEADERS)["leader"].alias("leaders"))
 
 
 def _other_pairs(shared: DataFrame, leaders: DataFrame, components: DataFrame, described: DataFrame, percent: int) -> DataFrame:

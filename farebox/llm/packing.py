@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from farebox.llm.text_batches import slices
 from farebox.llm.token_ids import BatchTokenizer
 
-#: So many rests of documents are dealt to windows together.
-TOGETHER = 512
+#: So many windows are filled together.
+TOGETHER = 256
+#: Shorter rests of documents are dealt out in bundles of about this share of a window.
+BUNDLE = 1 / 8
 #: Bytes of text to encode at a time.
 TEXT_BYTES = 8 << 20
 
@@ -84,19 +86,44 @@ def windows_of(lengths: np.ndarray, capacity: int) -> list[list[list[int]]]:
     whole = lengths // capacity
     out = [[[i, k * capacity, capacity]] for i in np.flatnonzero(whole).tolist() for k in range(whole[i])]
     rests = np.flatnonzero(lengths % capacity)
-    for begin in range(0, len(rests), TOGETHER):
-        own = rests[begin : begin + TOGETHER]
-        sizes = lengths[own] % capacity
-        count = -(-int(sizes.sum()) // capacity)
-        window = differencing(sizes, count)
+    ends = np.cumsum(lengths[rests] % capacity)
+    for low in range(0, int(ends[-1]) if len(ends) else 0, TOGETHER * capacity):
+        # A rest that reaches into the next windows is cut, so that all but the last ones can be filled.
+        high = min(low + TOGETHER * capacity, int(ends[-1]))
+        first, last = np.searchsorted(ends, [low, high - 1], "right")
+        own, stop = rests[first : last + 1], ends[first : last + 1]
+        begin = stop - lengths[own] % capacity
+        start = whole[own] * capacity + np.maximum(low - begin, 0)
+        size = np.minimum(stop, high) - np.maximum(begin, low)
+        short = size < BUNDLE * capacity
+        bundle = np.where(short, np.cumsum(size * short) // int(BUNDLE * capacity + 1) * 2, 2 * np.arange(len(size)) + 1)
+        _, bundle = np.unique(bundle, return_inverse=True)
+        count = -(-(high - low) // capacity)
+        window = differencing(np.bincount(bundle, size).astype(np.int64), count)[bundle]
         pieces: list[list[list[int]]] = [[] for _ in range(count)]
-        for i, size, k in zip(own.tolist(), sizes.tolist(), window.tolist()):
-            pieces[k].append([i, int(whole[i]) * capacity, size])
+        for k, *piece in zip(window.tolist(), own.tolist(), start.tolist(), size.tolist()):
+            pieces[k].append(piece)
         _level(pieces, capacity)
         out += [p for p in pieces if p]
     return out
 
 
+def _rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows with about TEXT_BYTES of text at a time, so that short texts fill many windows."""
+    rest, held = [], 0
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column(1), TEXT_BYTES):
+            rest.append(batch.slice(done, len(texts)))
+            done += len(texts)
+            held += texts.nbytes
+            if held >= TEXT_BYTES:
+                yield pa.Table.from_batches(rest)
+                rest, held = [], 0
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
@@ -113,27 +140,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = BatchTokenizer(tokenizer), TaskContext.get().partitionId() << 33
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column(1), TEXT_BYTES):
-                ids, starts = encoder.encode_with_end(texts, end_id)
-                rows, lengths = [], np.diff(starts)
-                for window in windows_of(lengths, capacity):
-                    offset = 0
-                    for i, start, length in window:
-                        rows.append((i, start, length, number, offset))
-                        offset += length
-                    number += 1
-                at, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
-                raw, first = ids.astype("<u4", copy=False), starts[at] + start
-                columns = {
-                    "doc_id": batch.column(0).slice(done, len(texts)).take(pa.array(at)),
-                    "start": pa.array(start), "length": pa.array(length), "doc_tokens": pa.array(lengths[at]),
-                    "sequence_id": pa.array(sequence), "offset": pa.array(offset),
-                    "ids": pa.array([raw[a : a + n].tobytes() for a, n in zip(first.tolist(), length.tolist())], pa.binary()),
-                }
-                done += len(texts)
-                yield pa.RecordBatch.from_pydict(columns)
+        for docs in _rebatched(batches):
+            docs = docs.combine_chunks()
+            ids, starts = encoder.encode_with_end(docs["text"].chunk(0), end_id)
+            rows, lengths = [], np.diff(starts)
+            for window in windows_of(lengths, capacity):
+                offset = 0
+                for i, start, length in window:
+                    rows.append((i, start, length, number, offset))
+                    offset += length
+                number += 1
+            at, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
+            raw, first = ids.astype("<u4", copy=False), starts[at] + start
+            columns = {
+                "doc_id": docs["doc_id"].chunk(0).take(pa.array(at)),
+                "start": pa.array(start), "length": pa.array(length), "doc_tokens": pa.array(lengths[at]),
+                "sequence_id": pa.array(sequence), "offset": pa.array(offset),
+                "ids": pa.array([raw[a : a + n].tobytes() for a, n in zip(first.tolist(), length.tolist())], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)

@@ -6,8 +6,8 @@ record files, but with CRC-32.  All numbers are little-endian.  The payload
 is the token ids of one document in 2 bytes each, or 4 if the vocabulary
 needs them.
 
-Beside each data file stands an index file with the document's id, the
-position of its record and its number of tokens, so readers can fetch
+Beside each data file stands an index file with the document's id (and
+whether it has one), the position of its record and its number of tokens, so readers can fetch
 records in any order.
 """
 
@@ -77,11 +77,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     schema = "part int, data string, index string, tokens long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, sizes = BatchTokenizer(tokenizer), [], []
+        encoder, doc_ids, known, sizes = BatchTokenizer(tokenizer), [], [], []
 
         def records() -> Iterator[bytes]:
             for batch in batches:
-                doc_ids.append(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False))
+                doc_ids.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False))
+                known.append(batch.column(0).is_valid().to_numpy(zero_copy_only=False))
                 for texts in slices(batch.column(1), TEXT_BYTES):
                     ids, starts = encoder.encode_with_end(texts, end_id)
                     if len(ids) and int(ids.max()) >> 8 * id_bytes:
@@ -93,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         data = write_file(folder, records())
         tokens = np.concatenate([np.zeros(0, np.int64), *sizes])
         ends = np.cumsum(tokens * id_bytes + FRAME)
-        index = {"doc_ids": np.concatenate([np.zeros(0, np.int64), *doc_ids]), "positions": ends - tokens * id_bytes - FRAME, "tokens": tokens}
+        index = {"doc_ids": np.concatenate([np.zeros(0, np.int64), *doc_ids]), "known": np.concatenate([np.zeros(0, bool), *known]), "positions": ends - tokens * id_bytes - FRAME, "tokens": tokens}
         row = [[TaskContext.get().partitionId()], [data], [write_arrays(folder, index)], [int(tokens.sum())]]
         yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *map(pa.array, row[1:])], ["part", "data", "index", "tokens"])
 
@@ -115,8 +116,8 @@ def read_token_files(spark: SparkSession, files: list[TokenFile]) -> DataFrame:
                 starts = file["start"] + np.cumsum(index["tokens"]) - index["tokens"]
                 for a in range(0, len(starts), 4096):
                     ids = [np.frombuffer(unframed(data, at), f"<u{file['id_bytes']}").astype("<u4").tobytes() for at in index["positions"][a : a + 4096].tolist()]
-                    columns = [index["doc_ids"][a : a + 4096], starts[a : a + 4096], index["tokens"][a : a + 4096]]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                    own = pa.array(index["doc_ids"][a : a + 4096], mask=~index["known"][a : a + 4096])
+                    yield pa.RecordBatch.from_arrays([own, *(pa.array(x[a : a + 4096]) for x in (starts, index["tokens"])), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     listed = spark.createDataFrame([(f.data, f.index, f.start, f.id_bytes) for f in files], "data string, index string, start long, id_bytes int")
     return listed.repartition(max(1, len(files))).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

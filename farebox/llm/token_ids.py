@@ -9,9 +9,11 @@ every place where the piece stands.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from farebox.llm.text_batches import WHITE_SPACE, as_texts
 
@@ -50,15 +52,21 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 class BatchTokenizer:
-    """Encodes batches with a ``tokenizers`` file whose pre-tokenizer is byte-level with the common word pattern."""
+    """Encodes batches with a ``tokenizers`` file whose pre-tokenizer is byte-level with the common word pattern.
 
-    def __init__(self, path: str):
+    Names of special tokens in a text become these tokens, as the tokenizer
+    does by itself, or with ``names_are_text`` ordinary text.
+    """
+
+    def __init__(self, path: str, names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         os.environ["RAYON_NUM_THREADS"] = "1"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        self._tokenizer.encode_special_tokens = names_are_text
+        names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content and not (t.special and names_are_text)]
+        self._names = "|".join(names)
         self._feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
         if len(self._feed) != 1:
             raise ValueError(f"{path} is no byte-level tokenizer: a line feed is {len(self._feed)} tokens")
@@ -66,12 +74,19 @@ class BatchTokenizer:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _with_names(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold the name of an added token; they can't be cut."""
+        if not self._names:
+            return np.zeros(len(texts), bool)
+        return pc.match_substring_regex(texts, self._names).fill_null(False).to_numpy(zero_copy_only=False)
+
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where those of each piece begin."""
         texts = as_texts(pieces)
         odd = np.concatenate([[0], np.cumsum(_MAYBE_SPACE[texts.data])])[texts.offsets]
         first = texts.data[texts.offsets[:-1]] if len(pieces) else np.zeros(0, np.uint8)
         alone = np.diff(odd) > ((first == 32) & (np.diff(texts.offsets) > 1))
+        alone |= self._with_names(pieces)
         words = pieces.filter(pa.array(~alone)).to_pylist()
         groups = ["\n".join(words[i : i + TOGETHER]) + "\n" for i in range(0, len(words), TOGETHER)]
         together = np.concatenate([np.zeros(0, np.uint32), *self._ids(groups)])
@@ -92,6 +107,8 @@ class BatchTokenizer:
         if not len(texts.data):
             return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
         mark = _cuts(texts.data)
+        for k in np.flatnonzero(self._with_names(column)).tolist():
+            mark[texts.offsets[k] : texts.offsets[k + 1]] = False
         mark[texts.offsets] = True
         at = np.flatnonzero(mark)
         pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(texts.data)).dictionary_encode()

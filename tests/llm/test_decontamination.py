@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
+from farebox.llm import decontamination
 from farebox.llm.decontamination import benchmark_matches
 
 
@@ -25,7 +28,9 @@ def plain_matches(text: str, items: dict[int, str]) -> dict[int, float]:
     return out
 
 
-def test_equals_comparing_all_windows(spark):
+@pytest.mark.parametrize("items_together", [200_000, 15])
+def test_equals_comparing_all_windows(spark, monkeypatch, items_together):
+    monkeypatch.setattr(decontamination, "MOST_ITEMS", items_together)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(60)]
     items = {i: " ".join(rng.choices(words, k=rng.randrange(5, 60))) for i in range(40)} | {90: "too short", 91: ""}

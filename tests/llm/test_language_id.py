@@ -28,3 +28,16 @@ def test_text_decides_and_pages_help_where_it_says_little(spark):
     unknown = identify_languages(docs.withColumn("lang", docs["lang"].substr(0, 0)), pages)
     assert {r.language for r in unknown.collect()} == {None}
     assert identify_languages(docs.limit(0), pages).count() == 0
+
+
+def test_a_text_is_judged_by_itself():
+    import numpy as np
+    import pyarrow as pa
+
+    from farebox.llm.language_id import NO_TRIGRAM, _trigrams
+    from farebox.llm.text_batches import as_texts
+
+    texts = ["abcd", "", "x", "abc", "zz", "abcd"]
+    together = _trigrams(as_texts(pa.array(texts)))
+    alone = np.concatenate([_trigrams(as_texts(pa.array([t]))) for t in texts])
+    assert (together == alone).all() and np.count_nonzero(alone != NO_TRIGRAM) == 5

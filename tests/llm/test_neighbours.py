@@ -27,6 +27,24 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert hits / 2000 > 0.95
 
 
+def test_a_search_sees_less_than_half_of_a_tree():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(50_000, 32)) @ rng.normal(size=(32, 32)) * rng.uniform(0.5, 1, (50_000, 1))
+    longest = (vectors * vectors).sum(axis=1).max()
+    tree, hits = neighbours.ProjectedTree(neighbours.tree_arrays(np.arange(50_000), vectors, longest), longest), 0
+    for i in range(0, 50_000, 500):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(tree.nearest(i, vectors[i], 20, 0.05)[0]))
+    assert tree.compared < 0.5 * 100 * 50_000 and hits >= 0.9 * 100 * 20
+
+
+def test_a_repeated_row_counts_once(spark):
+    table = spark.createDataFrame([(i % 5, [float(i % 5 + 1), 1.0]) for i in range(10)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), k=3)
+    assert [(r.rank, r.vec_id) for r in got.orderBy("rank").collect()] == [(1, 4), (2, 3), (3, 2)]
+
+
 def test_fewer_vectors_than_asked_for(spark):
     table = spark.createDataFrame([(i, [float(i + 1), 1.0]) for i in range(3)], "vec_id long, embedding array<float>")
     got = neighbours.nearest_neighbours(table, table, k=20)

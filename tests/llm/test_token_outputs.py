@@ -23,7 +23,6 @@ def plain(path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -42,6 +41,30 @@ def test_same_ids_as_text_by_text(path, plain, texts):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain(t) for t in texts]
 
 
+def test_names_of_special_tokens_can_be_text(path):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    text = "a <|endoftext|> b<|endoftext|>"
+    assert BatchTokenizer(path).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode_special_tokens = True
+    assert BatchTokenizer(path, names_are_text=True).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_missing_and_repeated_ids(spark, path):
+    docs = spark.createDataFrame([(None, "a b"), (-1, "c"), (3, "d"), (3, "d"), (None, None)], "doc_id long, text string")
+    files = token_files.write_token_files(docs, new_folder(spark, "test-token-files"), path)
+    assert [r.doc_id for r in token_files.read_token_files(spark, files).orderBy("start").collect()] == [None, None, -1, 3, 3]
+
+
+def test_short_texts_fill_their_windows(spark, path):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'a few short words that make ten tokens' AS text").coalesce(1)
+    pieces = packing.pack_documents(docs, path).drop("ids").toPandas()
+    assert pieces.length.groupby(pieces.doc_id).sum().nunique() == 1
+    assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99
+
+
 def test_files_read_back_in_order(spark, path, plain, texts):
     rows = [(i * 17 % 4001, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
