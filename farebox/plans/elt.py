@@ -1,21 +1,21 @@
 """The weekly load: append new landing files to the raw table, rebuild the clean table.
 
-Raw table layout: Parquet partitioned by ``source_file``.  Loading writes
-each new file's rows into that file's own partition with dynamic partition
-overwrite, so
+The raw table keeps a ledger of loaded files (``farebox.sources.raw_trips``).
+A load counts once the ledger names it, so
 
 * a file is appended exactly once: the next run sees its name and skips it;
-* a retried or interrupted load rewrites the same partitions instead of
-  adding a second copy (partitions are committed by directory rename);
-* loading touches only the new partitions, never the rest of the table.
+* an interrupted load leaves the table as it was, and a retried one adds
+  nothing twice;
+* loading reads and writes the new files only, never the rest of the table.
 
-Which files are new is decided from names alone (listing anti-joined with
-the raw table's partition names); only those names reach the driver.
+Which files are new, or have been delivered again, is decided from the
+listing and the ledger; only their names reach the driver.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +25,12 @@ from farebox.operators.zones import validate_zones
 from farebox.schema import TRIP_SCHEMA, ZONE_SCHEMA
 from farebox.sources import drift as D
 from farebox.sources import landing as L
+from farebox.sources.raw_trips import RawTrips
 from farebox.sources.tables import read_table, read_trips, read_zones
 from farebox.sources.warehouse import (
     CLEAN_NAMESPACE,
     CLEAN_TABLE,
     RAW_NAMESPACE,
-    RAW_TABLE,
     ZONE_TABLE,
     Warehouse,
 )
@@ -39,7 +39,7 @@ log = logging.getLogger("farebox.elt")
 
 
 def raw_table(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(RAW_NAMESPACE, RAW_TABLE, TRIP_SCHEMA)
+    return RawTrips(warehouse).read()
 
 
 def clean_table(warehouse: Warehouse) -> DataFrame:
@@ -47,11 +47,21 @@ def clean_table(warehouse: Warehouse) -> DataFrame:
 
 
 def create_raw_table(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Write ``trips`` (raw schema) as the raw table, one partition per source file."""
-    warehouse.replace(trips.select(*TRIP_SCHEMA.fieldNames()), RAW_NAMESPACE, RAW_TABLE, ["source_file"])
+    """Make ``trips`` (raw schema) the whole raw table, one partition per source file."""
+    RawTrips(warehouse).add(trips, replace_all=True)
     return raw_table(warehouse)
 
 
+def _new_paths(warehouse: Warehouse, listing: DataFrame) -> tuple[list[str], dict[str, tuple]]:
+    """Paths of the listed trip files that aren't loaded; for each name found once, its path and time."""
+    files = listing if "modified_at" in listing.columns else listing.withColumn("modified_at", F.lit(None).cast("timestamp"))
+    trip_files = L.trip_files(files).join(files.select("path", "modified_at"), "path")
+    by_name: dict[str, list[tuple]] = {}
+    for row in trip_files.join(RawTrips(warehouse).files().select("source_file"), "source_file", "left_anti").distinct().collect():
+        by_name.setdefault(row["source_file"], []).append((row["path"], row["modified_at"]))
+    return sorted(p for found in by_name.values() for p, _ in found), {name: found[0] for name, found in by_name.items() if len(found) == 1}
+
+
 def incremental_load(warehouse: Warehouse, listing: DataFrame, landing_layouts: list[DataFrame]) -> DataFrame:
     """Append every listed trip file whose name is not loaded yet; return the raw table.
 
@@ -60,44 +70,74 @@ def incremental_load(warehouse: Warehouse, listing: DataFrame, landing_layouts:
     listed paths whose base name is new.  With nothing new, nothing is
     written.  Errors propagate: a failed load must not look successful.
     """
-    raw = raw_table(warehouse)
-    new = L.new_trip_files(listing, raw).collect()
-    if not new:
+    paths, origins = _new_paths(warehouse, listing)
+    if not paths:
         log.info("No new files to load.")
     else:
-        paths = sorted({r["path"] for r in new})
         log.info("Loading %d new file(s): %s", len(paths), ", ".join(paths))
-        rows = L.conform_all([df.where(F.col("file_path").isin(paths)) for df in landing_layouts])
-        warehouse.replace_partitions(rows, RAW_NAMESPACE, RAW_TABLE, ["source_file"])
-        raw = raw_table(warehouse)
-    log.info("Raw table %s.%s holds %d rows.", RAW_NAMESPACE, RAW_TABLE, raw.count())
-    return raw
+        RawTrips(warehouse).add(L.conform_all([df.where(F.col("file_path").isin(paths)) for df in landing_layouts]), origins)
+    log.info("The raw table holds %d rows.", RawTrips(warehouse).count())
+    return raw_table(warehouse)
 
 
-def load_new_files(warehouse: Warehouse, listing: DataFrame) -> list[str]:
-    """Append the listed trip files (real files) whose names are not loaded; return their names.
+def redelivered_files(warehouse: Warehouse, listing: DataFrame, delivered: DataFrame) -> dict[str, tuple]:
+    """Loaded files that have been delivered again: each name with the path and time of its latest delivery.
 
-    ``listing`` needs a ``path`` column.  Footers of the new files are read
-    on the executors and the files grouped by layout, so each layout is one
-    vectorised Parquet read (mixing layouts in one read fails on type
-    conflicts); the groups are conformed, unioned by name and written into
-    their own partitions.
+    ``delivered`` has the paths (``file_path``) that hold rows.  Of several
+    the latest modification counts, at a tie the last path.  A delivery that
+    the raw table already holds is left out.
+    """
+    files = L.trip_files(listing).join(listing.select("path", "modified_at"), "path").join(delivered.select(F.col("file_path").alias("path")).distinct(), "path")
+    latest = files.groupBy("source_file").agg(F.max(F.struct("modified_at", "path")).alias("latest"))
+    loaded = RawTrips(warehouse).files().select("source_file", "path", "modified_at")
+    same = F.col("path").eqNullSafe(F.col("latest.path")) & F.col("modified_at").eqNullSafe(F.col("latest.modified_at"))
+    found = latest.join(loaded, "source_file").where(~same).select("source_file", "latest.path", "latest.modified_at").collect()
+    return {name: (path, modified_at) for name, path, modified_at in found}
+
+
+def reload_redelivered_files(warehouse: Warehouse, listing: DataFrame, landing_layouts: list[DataFrame]) -> DataFrame:
+    """Replace the trips of every file delivered again, then rebuild the clean table; return the raw table.
+
+    Arguments are those of :func:`incremental_load`.  Files that aren't loaded
+    yet stay out.  The clean table is rebuilt in any case, which completes a
+    run that stopped in between.
+    """
+    delivered = [df.select("file_path") for df in landing_layouts]
+    origins = redelivered_files(warehouse, listing, reduce(DataFrame.unionByName, delivered))
+    if origins:
+        paths = [path for path, _ in origins.values()]
+        log.info("Reloading %d file(s): %s", len(paths), ", ".join(sorted(paths)))
+        RawTrips(warehouse).add(L.conform_all([df.where(F.col("file_path").isin(paths)) for df in landing_layouts]), origins)
+    rebuild_clean_table(warehouse)
+    return raw_table(warehouse)
+
+
+def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of trip files in the raw schema.
+
+    Footers are read on the executors and the files grouped by layout, so
+    each layout is one vectorised Parquet read; mixing layouts in one read
+    fails on type conflicts.
     """
-    spark = warehouse.spark
-    new = L.new_trip_files(listing.select("path"), raw_table(warehouse)).collect()
-    names = sorted({r["source_file"] for r in new})
-    if not new:
-        return names
-    paths = spark.createDataFrame([(r["path"],) for r in new], "path string")
     by_file: dict[str, list[tuple[str, str]]] = {}
-    for row in L.footer_columns(spark, paths).collect():
+    for row in L.footer_columns(spark, spark.createDataFrame([(p,) for p in paths], "path string")).collect():
         by_file.setdefault(row["file_path"], []).append((row["column_name"], row["found_type"]))
     layouts: dict[tuple, list[str]] = {}
-    for path, cols in by_file.items():
-        layouts.setdefault(tuple(sorted(cols)), []).append(path)
-    frames = L.read_landing_files(spark, layouts)
-    if frames:
-        warehouse.replace_partitions(L.conform_all(frames), RAW_NAMESPACE, RAW_TABLE, ["source_file"])
+    for path, columns in by_file.items():
+        layouts.setdefault(tuple(sorted(columns)), []).append(path)
+    return L.conform_all(L.read_landing_files(spark, layouts))
+
+
+def load_new_files(warehouse: Warehouse, listing: DataFrame) -> list[str]:
+    """Append the listed trip files (real files) whose names are not loaded; return their names.
+
+    ``listing`` needs a ``path`` column.  A file without rows stays new.
+    """
+    paths, origins = _new_paths(warehouse, listing)
+    if not paths:
+        return []
+    RawTrips(warehouse).add(_read_files(warehouse.spark, paths), origins)
+    names = sorted({path.rsplit("/", 1)[-1] for path in paths})
     log.info("Loaded %d new file(s): %s", len(names), ", ".join(names))
     return names
 
@@ -105,9 +145,8 @@ def load_new_files(warehouse: Warehouse, listing: DataFrame) -> list[str]:
 def incremental_load_from_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     """``incremental_load`` over a real landing folder (listed at any depth); return the raw table."""
     load_new_files(warehouse, L.listing_of_folder(warehouse.spark, landing_dir))
-    raw = raw_table(warehouse)
-    log.info("Raw table %s.%s holds %d rows.", RAW_NAMESPACE, RAW_TABLE, raw.count())
-    return raw
+    log.info("The raw table holds %d rows.", RawTrips(warehouse).count())
+    return raw_table(warehouse)
 
 
 def weekly_elt_run_from_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
@@ -128,7 +167,7 @@ def rebuild_clean_table(warehouse: Warehouse) -> DataFrame:
 def update_clean_table(warehouse: Warehouse, source_files: list[str]) -> None:
     """Add the clean rows of the given raw partitions to the clean table,
     replacing those partitions only (a re-run rewrites them)."""
-    rows = clean(raw_table(warehouse).where(F.col("source_file").isin(source_files)))
+    rows = clean(RawTrips(warehouse).read(source_files))
     warehouse.replace_partitions(rows, CLEAN_NAMESPACE, CLEAN_TABLE, ["source_file"])
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators import audit
 from farebox.operators import profile as P
 from farebox.operators.cleaning import clean, current_year, pickup_years
 from farebox.operators.zones import borough_names, join_pickup_zone
@@ -304,6 +305,11 @@ def value_shares(spark, tables_dir):
     return P.value_shares(view_of(spark, tables_dir, "demand_over_time"), "year")
 
 
+def audit_source_files(spark, tables_dir):
+    """Rows, repeats and faults of every loaded monthly file."""
+    return audit.audit_source_files(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
 def fare_quantiles_approx(spark, tables_dir, accuracy: int = 10_000):
     """Approximate quartiles of the trip total per pickup borough over all clean trips.
 

@@ -46,11 +46,7 @@ def list_source_files(listing: DataFrame) -> DataFrame:
 
 
 def loaded_source_files(raw: DataFrame) -> DataFrame:
-    """Distinct non-NULL ``source_file`` values of the raw table.
-
-    On a raw table partitioned by ``source_file`` this reads only the
-    partition directory names.
-    """
+    """Distinct non-NULL ``source_file`` values of a table of raw trips."""
     return raw.select("source_file").where(F.col("source_file").isNotNull()).distinct()
 
 
@@ -59,11 +55,6 @@ def new_source_files(listing: DataFrame, raw: DataFrame) -> DataFrame:
     return list_source_files(listing).join(loaded_source_files(raw), "source_file", "left_anti")
 
 
-def new_trip_files(listing: DataFrame, raw: DataFrame) -> DataFrame:
-    """``(path, source_file)`` of every listed trip file whose name is not loaded."""
-    return trip_files(listing).join(loaded_source_files(raw), "source_file", "left_anti")
-
-
 def missing_months(listing: DataFrame, first_year: int = 2022, last_year: int | None = None) -> DataFrame:
     """Expected monthly file names (every month of every year in range) that
     no listed object carries as its base name; an empty listed file counts

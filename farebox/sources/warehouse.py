@@ -135,7 +135,10 @@ class Warehouse:
         return self.read(namespace, table, df.schema)
 
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, partition_by: list[str]) -> None:
-        """Write ``df``'s partitions, replacing only those partitions."""
+        """Write ``df``'s partitions, replacing only those partitions; without a table this makes one."""
+        if not self.has(namespace, table):
+            self.replace(df, namespace, table, partition_by)
+            return
         self.create_namespace(namespace)
         (
             df.write.mode("overwrite")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans import elt
 from farebox.sources import landing as L
+from farebox.sources.raw_trips import RawTrips
 from farebox.sources.warehouse import CLEAN_NAMESPACE, CLEAN_TABLE, Warehouse
 
 log = logging.getLogger("farebox.stream")
@@ -51,7 +52,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> list[str]:
         elt.rebuild_clean_table(warehouse)
         return names
     in_raw = listed.select("source_file").distinct().join(
-        L.loaded_source_files(elt.raw_table(warehouse)), "source_file", "left_semi"
+        RawTrips(warehouse).files().select("source_file"), "source_file", "left_semi"
     )
     to_clean = sorted(r["source_file"] for r in in_raw.collect())
     if to_clean:
@@ -95,5 +96,5 @@ def run_landing_stream(
         raise RuntimeError(f"landing stream failed: {query.exception()}")
     if not warehouse.has(CLEAN_NAMESPACE, CLEAN_TABLE):
         elt.rebuild_clean_table(warehouse)
-    log.info("Raw table holds %d rows.", elt.raw_table(warehouse).count())
+    log.info("Raw table holds %d rows.", RawTrips(warehouse).count())
     return elt.clean_table(warehouse).select(*[F.col(c) for c in elt.TRIP_SCHEMA.fieldNames()])

@@ -105,3 +105,57 @@ def test_models_beat_the_mean_on_odd_rows(spark, odd, job):
     MD.build_split_features(spark, odd)
     base = mean_baseline_mae(MD.split_rows(spark, odd, "train"), MD.split_rows(spark, odd, "test"))
     assert _mae(getattr(MD, job)(spark, odd)) < base
+
+
+def test_a_failed_save_keeps_the_older_model(spark, sf001, tmp_path, monkeypatch):
+    from farebox.ml import models as M
+
+    store, test = M.ModelStore(spark, str(tmp_path)), MD.split_rows(spark, sf001, "test").limit(20).cache()
+    model = M.fit("linear", MD.split_rows(spark, sf001, "train"), solver="normal")
+    with pytest.raises(ValueError, match="no model"):
+        store.load("mine")
+    store.save("mine", model)
+    before = M.predict(store.load("mine"), test).collect()
+    with pytest.raises(RuntimeError), store.new_set() as models:
+        models.save("mine", M.fit("boosted_trees", test, maxIter=2))
+        raise RuntimeError("stopped on purpose")
+    assert M.predict(M.ModelStore(spark, str(tmp_path)).load("mine"), test).collect() == before
+
+
+def test_weekly_run_scores_and_explains_three_models(spark, sf001):
+    rows = MD.weekly_model_run(spark, sf001).collect()
+    assert [r["model"] for r in rows] == [*MD.WEEKLY_MODELS]
+    for r in rows:
+        assert r["median_absolute_error"] < r["baseline_median_error"]
+        assert r["mean_squared_error"] >= r["mean_absolute_error"] ** 2 and r["r2_score"] <= r["explained_variance"] + 1e-12 <= 1
+        assert r["test_rows"] == MD.split_rows(spark, sf001, "test").count()
+    explained = MD.explain_stored_models(spark, sf001).collect()
+    assert len(explained) == 33 and sorted(r["rank"] for r in explained) == sorted([*range(1, 12)] * 3)
+    errors = {r["model"]: r["median_absolute_error"] for r in rows}
+    assert all(abs(r["median_absolute_error"] - errors[r["model"]]) < 1e-9 for r in explained)
+    assert MD.explain_stored_models(spark, sf001).collect() == explained
+
+
+def test_permuted_rows_use_each_value_once(spark, sf001):
+    from farebox.ml.permutation import BASE, permuted
+
+    rows = MD.split_rows(spark, sf001, "test").withColumn("pickup_year", F.lit(2024).cast("long"))
+    variants, n = permuted(rows, 1).cache(), rows.count()
+    for feature in ("trip_distance", "pickup_year"):
+        own = variants.where(F.col("changed") == feature)
+        assert own.select(feature).exceptAll(rows.select(feature)).count() == 0 and own.count() == n
+        others = [c for c in FEATURE_COLUMNS if c != feature]
+        assert own.select(*others).exceptAll(rows.select(*others)).count() == 0
+    assert variants.where(F.col("changed") == "trip_distance").select(*FEATURE_COLUMNS).exceptAll(rows).count() > n / 2
+    assert variants.where(F.col("changed") == BASE).select(*FEATURE_COLUMNS).exceptAll(rows).count() == 0
+
+
+def test_new_trips_are_scored_once_per_file(spark, sf001):
+    MD.train_boosted_trees(spark, sf001)
+    first = MD.score_new_trips(spark, sf001)
+    n = first.count()
+    assert n > 0 and first.columns == ["source_file", *FEATURE_COLUMNS, "predicted_total_amount"]
+    again = MD.score_new_trips(spark, sf001)
+    assert again.count() == n and again.where(F.col("predicted_total_amount").isNull()).count() == 0
+    with pytest.raises(ValueError, match="no model"):
+        MD.score_new_trips(spark, sf001, "unknown")

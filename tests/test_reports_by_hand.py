@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators.audit import audit_source_files
 from farebox.plans import jobs
 from farebox.plans import reports as R
 from farebox.plans import views as V
@@ -182,6 +183,22 @@ def test_riders_durations_and_distances_by_hand(spark):
                          ("2024-07-05", "Northbank"): ("Summer", 1.0)}
 
 
+def test_daily_distance_is_the_mean_of_the_views_means(spark):
+    day = dt.datetime(2024, 7, 5, 8)
+    trips = frame(spark, [trip(day, dist=1.0), trip(day, dist=4.0), trip(day, dist=1.0, pu=5), trip(dt.datetime(2026, 1, 1), dist=9.0)])
+    rows = R.daily_avg_distance(V.avg_trip_distance_analysis(trips, zones(spark)), 2025).collect()
+    assert [(str(r.trip_date), r.avg_trip_distance) for r in rows] == [("2024-07-05", 1.75)]
+
+
+def test_faults_of_files_by_hand(spark):
+    day, file = dt.datetime(2024, 5, 1, 8), "yellow_tripdata_2024-05.parquet"
+    rows = [trip(day)] * 3 + [trip(day, pu=999), trip(day, total=0.0), trip(day, pay=6, riders=None), trip(day.replace(month=4))]
+    trips = frame(spark, rows)
+    named = trips.withColumn("source_file", F.lit(file)).unionByName(trips.withColumn("source_file", F.lit("trips (1).parquet")))
+    found = {r.source_file: tuple(r)[1:] for r in audit_source_files(named, zones(spark)).collect()}
+    assert found == {file: (7, 2, 2, 1, 0, 1, 1, 1, 1), "trips (1).parquet": (7, 2, 2, 1, 0, 1, 1, None, 1)}
+
+
 def test_rate_codes_by_hand(spark):
     day = dt.datetime(2024, 5, 1, 8)
     flat = trip(day, total=70.0, pu=2)
