@@ -64,7 +64,8 @@ class BatchTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = names_are_text
+        self._tokenizer.encode_special_tokens = True
+        self._names_are_text = names_are_text
         names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content and not (t.special and names_are_text)]
         self._names = "|".join(names)
         self._feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
@@ -93,7 +94,9 @@ class BatchTokenizer:
         ends = np.flatnonzero(together == self._feed[0])
         if len(ends) != len(words):
             raise ValueError("the tokenizer joins a line feed with the words beside it")
+        self._tokenizer.encode_special_tokens = self._names_are_text  # looking for names takes time, and only these hold any
         single = self._ids(pieces.filter(pa.array(alone)).to_pylist())
+        self._tokenizer.encode_special_tokens = True
         starts, sizes = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
         starts[~alone] = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else 0
         sizes[~alone] = ends - starts[~alone]
