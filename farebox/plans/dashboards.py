@@ -10,10 +10,14 @@ small (one row per date and group), so reports never scan trips.
 Views are independent jobs, as are reports, so they are submitted from a
 few threads at once: Spark schedules their tasks side by side, which keeps
 the cluster busy while a small job waits on its last task.
+
+After a load, :func:`refresh_after_load` writes the same tables from
+measures that are kept for every trip file, and scans only the new files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -24,6 +28,7 @@ from farebox.operators.cleaning import clean, current_year
 from farebox.operators.zones import borough_names
 from farebox.plans import reports as R
 from farebox.plans import views as V
+from farebox.plans.file_results import lookup_version, over_all_files, summed
 from farebox.sources.tables import read_trips, read_zones
 from farebox.session import ensure_checkpoint_dir
 from farebox.sources.warehouse import Warehouse
@@ -35,6 +40,37 @@ REPORT_NAMESPACE = "dashboard_reports"
 def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_of_year: int | None = None,
             weekend_days=(1, 7), parallel_jobs: int = 4) -> DataFrame:
     """Write all views and reports; return (namespace, table_name, rows) per table written."""
+    shared = {name for _, _, projections in V.GRAINS.values() for name in projections}
+    views = {grain: (lambda grain=grain: V.views_of_grain(grain, clean_trips, zones)) for grain in V.GRAINS}
+    views |= {name: (lambda name=name: {name: V.build_view(name, clean_trips, zones)}) for name in V.VIEWS if name not in shared}
+    return _write_tables(warehouse, views, zones, as_of_year, weekend_days, parallel_jobs)
+
+
+def refresh_after_load(warehouse: Warehouse, zones: DataFrame, as_of_year: int | None = None,
+                       weekend_days=(1, 7), parallel_jobs: int = 4) -> DataFrame:
+    """The tables of :func:`refresh` over the warehouse's raw trips, reading only the files loaded since the last time.
+
+    The measures behind the views are stored per trip file and added up.
+    They are counts and whole cents, so adding them up loses nothing, and the
+    tables equal those of a full refresh.
+    """
+    ensure_checkpoint_dir(warehouse.spark)
+    lookup = lookup_version(zones)
+
+    def views_of(grain: str) -> dict[str, DataFrame]:
+        measures, needs_zones, projections = (V.GRAINS | V.SINGLE_GRAINS)[grain]
+        inputs = (zones,) if needs_zones else ()
+        parts = over_all_files(warehouse, zones, grain, lambda trips: measures(trips, *inputs, also=("source_file",)), lookup)
+        total = summed(parts).checkpoint()
+        return {name: project(total) for name, project in projections.items()}
+
+    views = {grain: (lambda grain=grain: views_of(grain)) for grain in V.GRAINS | V.SINGLE_GRAINS}
+    return _write_tables(warehouse, views, zones, as_of_year, weekend_days, parallel_jobs)
+
+
+def _write_tables(warehouse: Warehouse, views: dict[str, Callable[[], dict[str, DataFrame]]], zones: DataFrame,
+                  as_of_year: int | None, weekend_days, parallel_jobs: int) -> DataFrame:
+    """Write the views that each function gives, and then the reports from the written views."""
     last = current_year() if as_of_year is None else as_of_year
     ensure_checkpoint_dir(warehouse.spark)
     warehouse.create_namespace(VIEW_NAMESPACE)
@@ -45,20 +81,11 @@ def refresh(warehouse: Warehouse, clean_trips: DataFrame, zones: DataFrame, as_o
             futures = {name: pool.submit(task) for name, task in tasks.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def grain_views(grain: str) -> dict[str, DataFrame]:
-        views = V.views_of_grain(grain, clean_trips, zones)
-        return {name: warehouse.replace(view, VIEW_NAMESPACE, name) for name, view in views.items()}
+    def write(made: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        return {name: warehouse.replace(view, VIEW_NAMESPACE, name) for name, view in made().items()}
 
-    shared = {name for _, _, projections in V.GRAINS.values() for name in projections}
-    tasks = {f"grain:{g}": (lambda g=g: grain_views(g)) for g in V.GRAINS}
-    tasks.update({
-        name: (lambda name=name: warehouse.replace(V.build_view(name, clean_trips, zones), VIEW_NAMESPACE, name))
-        for name in V.VIEWS
-        if name not in shared
-    })
-    written = {}
-    for key, result in run_all(tasks).items():
-        written.update(result if key.startswith("grain:") else {key: result})
+    groups = run_all({key: (lambda made=made: write(made)) for key, made in views.items()})
+    written = {name: view for group in groups.values() for name, view in group.items()}
 
     boroughs = borough_names(zones)
 

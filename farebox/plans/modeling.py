@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from farebox.ml import models as M
 from farebox.ml import neural
 from farebox.ml.features import ml_features as feature_rows
+from farebox.ml.halving import successive_halving
 from farebox.ml.metrics import exact_quantile
 from farebox.ml.permutation import permuted_errors
 from farebox.ml.split import first_rows, split
@@ -274,35 +275,30 @@ CANDIDATES = {
 }
 
 
-def select_best_model(spark: SparkSession, tables_dir: str, parallelism: int = 3, as_of_year: int | None = None) -> DataFrame:
-    """Fit each candidate on the training rows, score it on the validation
-    rows, store the one with the lowest validation RMSE as 'best_model'.
+def select_best_model(spark: SparkSession, tables_dir: str, parallelism: int = 3, as_of_year: int | None = None,
+                      least_rows: int = 20_000) -> DataFrame:
+    """Find the candidate with the lowest error on the validation rows and store it as 'best_model'.
 
-    Candidates are fitted from ``parallelism`` threads at once, as MLlib's
-    own model search does: each fit is a series of Spark jobs, and running
-    a few side by side keeps the cluster busy between their stages.
+    Candidates start on a sample of the training rows, and only the better
+    ones are fitted on more (see :func:`farebox.ml.halving.successive_halving`);
+    the best has been fitted on all.  Each row gives a candidate's last
+    result.  ``parallelism`` fits run at once, which keeps the cluster busy
+    between the stages of each.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    warehouse = Warehouse.for_tables(spark, tables_dir)
     train = split_rows(spark, tables_dir, "train", as_of_year).cache()
     validation = split_rows(spark, tables_dir, "validation", as_of_year)
+    n_rows = train.count()
 
-    def fit_and_score(name):
+    def fit(name: str, rows: int):
         kind, log_target, params = CANDIDATES[name]
-        model = M.fit(kind, train, log_target, **params)
-        err = F.col("total_amount") - F.col(M.PREDICTION)
-        row = M.predict(model, validation).agg(
-            F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")
-        ).first()
-        return name, float(row["rmse"]), float(row["mae"]), model
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(fit_and_score, CANDIDATES))
+        model = M.fit(kind, train if rows == n_rows else first_rows(train, rows), log_target, **params)
+        err = F.col(LABEL) - F.col(M.PREDICTION)
+        rmse, mae = M.predict(model, validation).agg(F.sqrt(F.avg(err * err)), F.avg(F.abs(err))).first()
+        return float(rmse), (float(mae), model)
+
+    found = successive_halving(list(CANDIDATES), n_rows, fit, least_rows, parallelism=parallelism)
     train.unpersist()
-    results = [(n, rmse, mae) for n, rmse, mae, _ in scored]
-    fitted = {n: m for n, _, _, m in scored}
-    best = min(results, key=lambda r: (r[1], r[0]))[0]
-    model_store(warehouse).save(BEST, fitted[best])
-    rows = [(n, rmse, mae, n == best) for n, rmse, mae in results]
+    best = min(found, key=lambda name: (found[name][0], name))
+    model_store(Warehouse.for_tables(spark, tables_dir)).save(BEST, found[best][1][1])
+    rows = [(name, rmse, mae, name == best) for name, (rmse, (mae, _), _) in found.items()]
     return spark.createDataFrame(rows, "candidate string, val_rmse double, val_mae double, is_best boolean")

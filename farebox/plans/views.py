@@ -90,8 +90,8 @@ REVENUE_COLUMNS = {
 CUBE_KEYS = ["trip_date", "pickup_hour", "payment_type", "passenger_category"]
 
 
-def trip_measures(trips: DataFrame, keys: list[str], scale: int = 100) -> DataFrame:
-    """Counts and exact sums per ``keys``, some of :data:`CUBE_KEYS`.
+def trip_measures(trips: DataFrame, keys: list[str], scale: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and exact sums per ``keys``, some of :data:`CUBE_KEYS`, and per columns of the trips named in ``also``.
 
     The combined charge (tax + congestion + airport fee) is added per row, so
     a NULL in any of the three removes that row from the combined sum;
@@ -105,7 +105,7 @@ def trip_measures(trips: DataFrame, keys: list[str], scale: int = 100) -> DataFr
         "payment_type": F.col("payment_type"),
         "passenger_category": codes.passenger_category("passenger_count"),
     }
-    return trips.groupBy(*[columns[k].alias(k) for k in keys]).agg(
+    return trips.groupBy(*[columns[k].alias(k) for k in keys], *also).agg(
         F.count(F.lit(1)).alias("total_trips"),
         *[_sum_units(src, out, scale) for out, src in REVENUE_COLUMNS.items()],
         _sum_units("mta_tax", "mta", scale),
@@ -117,12 +117,12 @@ def trip_measures(trips: DataFrame, keys: list[str], scale: int = 100) -> DataFr
     )
 
 
-def trip_cube(trips: DataFrame, scale: int = 100) -> DataFrame:
+def trip_cube(trips: DataFrame, scale: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
     """The measures by all four keys: at most a few hundred rows per date, whatever the trip count."""
-    return trip_measures(trips, CUBE_KEYS, scale)
+    return trip_measures(trips, CUBE_KEYS, scale, also)
 
 
-def _roll_up(m: DataFrame, keys: list, measures: list[str]) -> DataFrame:
+def roll_up(m: DataFrame, keys: list, measures: list[str]) -> DataFrame:
     """Sum ``measures`` of a grain over ``keys``: exact, since the measures are counts and sums."""
     return m.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
@@ -198,7 +198,7 @@ def _cube_view(name: str, trips: DataFrame, scale: int = 100) -> DataFrame:
 def view_from_cube(name: str, cube: DataFrame, scale: int = 100) -> DataFrame:
     """The same view from a trip cube that is there already."""
     keys, columns = CUBE_VIEWS[name]
-    return columns(_roll_up(cube, keys, [c for c in cube.columns if c not in CUBE_KEYS]), scale)
+    return columns(roll_up(cube, keys, [c for c in cube.columns if c not in CUBE_KEYS]), scale)
 
 
 def demand_over_time(trips: DataFrame) -> DataFrame:
@@ -247,7 +247,7 @@ TIP_MEASURES = {"avg_tip_amount": "tip_amount", "avg_total_fare": "total_amount"
 TIP_RATIO_UNITS = 100_000_000
 
 
-def hourly_borough_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+def hourly_borough_measures(trips: DataFrame, zones: DataFrame, scale: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
     """Counts and cent sums per date, pickup hour and borough pair.
 
     Measures over all trips feed the distance and fare views; conditional
@@ -270,6 +270,7 @@ def hourly_borough_measures(trips: DataFrame, zones: DataFrame, scale: int = 100
         cal.hour_of(PICKUP).alias("pickup_hour"),
         "pickup_borough",
         "dropoff_borough",
+        *also,
     ).agg(
         F.count(F.lit(1)).alias("total_trips"),
         *[x for out, src in FARE_MEASURES.items() for x in (_sum_units(src, out, scale), _count_of(src, out))],
@@ -345,10 +346,10 @@ def tipping_behavior_analysis(trips: DataFrame, zones: DataFrame, scale: int = 1
 ZONE_NAMES = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
 
 
-def zone_pair_measures(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+def zone_pair_measures(trips: DataFrame, zones: DataFrame, scale: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
     """Trips and exact total and distance sums per pickup date and
     pickup-to-drop-off borough and zone names."""
-    return _fares_and_distances(join_both_zones(trips, zones), ZONE_NAMES, scale)
+    return _fares_and_distances(join_both_zones(trips, zones), [*ZONE_NAMES, *also], scale)
 
 
 def _fares_and_distances(zoned: DataFrame, keys: list, scale: int) -> DataFrame:
@@ -403,7 +404,7 @@ def zone_pair_counts(trips: DataFrame, zones: DataFrame, keys: list[str]) -> Dat
 
 # ------------------------------------------------------------- other views
 
-def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def peak_hours_by_zone(trips: DataFrame, zones: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Trips per pickup hour and pickup borough and zone name (pickup end only).
 
     Aggregated directly at its own grain: a finer shared grain (by date and
@@ -414,23 +415,27 @@ def peak_hours_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
         cal.hour_of(PICKUP).alias("pickup_hour"),
         F.col("pickup_borough").alias("Borough"),
         F.col("pickup_zone").alias("Zone"),
+        *also,
     ).agg(F.count(F.lit(1)).alias("total_trips"))
 
 
-def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
-    """Monthly trips and rounded mean total per pickup borough and rate code (pickup end only)."""
-    zoned = join_pickup_zone(trips, zones)
-    agg = zoned.groupBy(
+def rate_code_measures(trips: DataFrame, zones: DataFrame, scale: int = 100, also: tuple[str, ...] = ()) -> DataFrame:
+    """Trips and exact total sums per pickup month, pickup borough and rate code."""
+    return join_pickup_zone(trips, zones).groupBy(
         cal.year_of(PICKUP).alias("year"),
         cal.month_of(PICKUP).alias("month"),
         "pickup_borough",
         F.col("RatecodeID").alias("RateCodeID"),
+        *also,
     ).agg(
         F.count(F.lit(1)).alias("total_trips"),
         _sum_units("total_amount", "avg_fare", scale),
         _count_of("total_amount", "avg_fare"),
     )
-    return agg.select(
+
+
+def rate_codes_from_measures(m: DataFrame, scale: int = 100) -> DataFrame:
+    return m.select(
         "year",
         "month",
         "pickup_borough",
@@ -441,6 +446,11 @@ def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) ->
     )
 
 
+def rate_code_analysis(trips: DataFrame, zones: DataFrame, scale: int = 100) -> DataFrame:
+    """Monthly trips and rounded mean total per pickup borough and rate code (pickup end only)."""
+    return rate_codes_from_measures(rate_code_measures(trips, zones, scale), scale)
+
+
 def _airport_days(m: DataFrame, scale: int) -> DataFrame:
     return m.select(
         "trip_date",
@@ -453,7 +463,7 @@ def _airport_days(m: DataFrame, scale: int) -> DataFrame:
 
 
 def airports_from_zone_pairs(m: DataFrame, scale: int = 100, airports=codes.AIRPORT_ZONES) -> DataFrame:
-    agg = _roll_up(
+    agg = roll_up(
         airport_trips(m, airports),
         ["trip_date", codes.airport_of("pickup_zone", "dropoff_zone", airports).alias("airport")],
         ["total_trips", "_s_avg_fare", "_n_avg_fare", "_s_avg_distance", "_n_avg_distance"],
@@ -503,6 +513,12 @@ GRAINS = {
     }),
 }
 
+# The two views that share their measures with no other, in the same form
+SINGLE_GRAINS = {
+    "peak_hours": (peak_hours_by_zone, True, {"peak_hours_by_zone": lambda hours: hours}),
+    "rate_codes": (rate_code_measures, True, {"rate_code_analysis": rate_codes_from_measures}),
+}
+
 # The order each view is presented in; applied only at the outermost step,
 # never under a report that aggregates the view again.
 # Entries are (column, ascending).
