@@ -41,6 +41,8 @@ STEPS = 5000
 WORD_BYTES = 32 << 20
 #: Bytes of text whose word pairs are looked at together.
 PAIR_BYTES = 12 << 20
+#: A shard of word pairs stands for at most about so many tokens, which bounds the memory of the task that builds it.
+SHARD_TOKENS = 1 << 25
 PACKED = "shard int, keys binary, counts binary"
 
 
@@ -209,13 +211,17 @@ def _count_pairs(docs: DataFrame, vocabulary: Vocabulary, folder: str, shards: i
         arrays["probabilities"] = np.clip(np.round(-np.log10(probability) * STEPS), 0, 65535).astype(np.uint16)
         return pa.table({"shard": group["shard"].slice(0, 1), "file": [write_arrays(folder, arrays)]})
 
-    built = docs.mapInArrow(count, PACKED).groupBy("shard").applyInArrow(build, "shard int, file string").collect()
+    counted = docs.mapInArrow(count, PACKED).repartition(2 * shards, "shard")  # few shards share a task
+    built = counted.groupBy("shard").applyInArrow(build, "shard int, file string").collect()
     files = {r["shard"]: r["file"] for r in built}
     return [files.get(k, "") for k in range(shards)]
 
 
 def train_language_model(docs: DataFrame, weight: float = 1000.0) -> LanguageModel:
-    """Count all texts of ``docs`` and write the model's shards, as many as there are shuffle partitions.
+    """Count all texts of ``docs`` and write the model's shards.
+
+    There are as many as shuffle partitions, and more for the word pairs if
+    these would otherwise hold over :data:`SHARD_TOKENS` tokens each.
 
     ``weight`` is m above.  A NULL or empty text counts as its end alone.
     """
@@ -224,7 +230,8 @@ def train_language_model(docs: DataFrame, weight: float = 1000.0) -> LanguageMod
     vocabulary = _count_words(docs.select("text"), folder, shards)
     if vocabulary.words >> 32:
         raise ValueError("more than 2 ** 32 different words")
-    return LanguageModel(vocabulary, _count_pairs(docs.select("text"), vocabulary, folder, shards, weight), weight)
+    pair_shards = max(shards, -(-vocabulary.tokens // SHARD_TOKENS))
+    return LanguageModel(vocabulary, _count_pairs(docs.select("text"), vocabulary, folder, int(pair_shards), weight), weight)
 
 
 def _stored(files: list[str], opened: dict, shard: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

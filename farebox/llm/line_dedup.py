@@ -43,6 +43,11 @@ def _keys(text: bytes, min_chars: int) -> tuple[list[int], bytes]:
 
 
 def _line_counts(docs: DataFrame, min_chars: int) -> DataFrame:
+    """In how many documents each long line is, and the largest id of these.
+
+    Rows that share an id are one document; each row without an id is one.
+    """
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, owners = [], []
@@ -57,7 +62,9 @@ def _line_counts(docs: DataFrame, min_chars: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()), ids], ["first", "second", "doc_id"])
 
     lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "first long, second long, doc_id long")
-    return lines.groupBy("first", "second").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
+    return lines.groupBy("first", "second").agg(
+        (F.count_distinct("doc_id") + F.count_if(F.col("doc_id").isNull())).alias("documents"), F.max("doc_id").alias("keeper")
+    )
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> list[str]:

@@ -6,6 +6,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
+from farebox.llm import language_model
 from farebox.llm.language_model import text_log_probability, train_language_model
 
 
@@ -29,7 +32,9 @@ def plain_scores(train: list[str | None], texts: list[str | None], m: float):
     return n, out
 
 
-def test_same_probabilities_as_plain_counts(spark):
+@pytest.mark.parametrize("shard_tokens", [1 << 25, 3000])
+def test_same_probabilities_as_plain_counts(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     rng = random.Random(6)
     pool = [f"w{int(rng.paretovariate(0.7))}" for _ in range(3000)] + ["É", "é", "The", "the"]
     train = [rng.choice([" ", "\n", "\t "]).join(rng.choices(pool, k=rng.randrange(60))) for _ in range(800)] + [None, "", "the " * 50_000]

@@ -50,6 +50,15 @@ def test_without_rows_and_without_ids(spark):
     assert sorted(got, key=str) == sorted([(None, "")] * 3 + [(4, line), (4, line), (1, "")], key=str)
 
 
+def test_repeated_rows_are_one_document(spark):
+    line = "the very same line in each of these documents"
+    rows = [(1, line)] * 7 + [(2, line), (3, line), (4, line)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r)[:2] for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == rows
+    more = docs.union(spark.createDataFrame([(5, line)], docs.schema))
+    assert line_dedup.drop_repeated_lines(more).where("text != ''").select("doc_id").collect() == [(5,)]
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.random.default_rng(0).integers(0, 1 << 63, (50_000, 2)).astype(np.uint64)
     keys[:10, 0] = 7  # one half alone need not tell keys apart
