@@ -29,6 +29,8 @@ BLOCKS = 8
 SPAN = 8192
 #: Tasks hold so many benchmark items in memory; more are searched for part by part.
 MOST_ITEMS = 200_000
+#: As many pairs of a window and an item are looked at together, a byte each.
+PAIRS_TOGETHER = 1 << 26
 
 MATCHES = "array<struct<item_id: bigint, similarity: double, first_word: bigint, n_words: bigint>>"
 
@@ -85,12 +87,16 @@ class HammingBlocks:
     def within(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a given and a stored fingerprint that differ in at most MOST_BITS bits."""
         blocks = np.ascontiguousarray(prints).view(np.uint8).reshape(-1, BLOCKS)
-        found = np.zeros((len(prints), len(self.prints)), bool)
-        for b in range(BLOCKS):
-            found |= self.near[b][blocks[:, b]]
-        given, stored = np.nonzero(found)
-        close = np.bitwise_count(prints[given] ^ self.prints[stored]) <= MOST_BITS
-        return given[close], stored[close]
+        together, pairs = max(1, PAIRS_TOGETHER // len(self.prints)), []
+        for start in range(0, len(prints), together):
+            part = slice(start, start + together)
+            found = self.near[0][blocks[part, 0]]
+            for b in range(1, BLOCKS):
+                found |= self.near[b][blocks[part, b]]
+            given, stored = np.nonzero(found)
+            close = np.bitwise_count(prints[part][given] ^ self.prints[stored]) <= MOST_BITS
+            pairs.append((given[close] + start, stored[close]))
+        return np.concatenate([g for g, _ in pairs]), np.concatenate([s for _, s in pairs])
 
 
 class BenchmarkIndex:

@@ -31,6 +31,7 @@ def plain_matches(text: str, items: dict[int, str]) -> dict[int, float]:
 @pytest.mark.parametrize("items_together", [200_000, 15])
 def test_equals_comparing_all_windows(spark, monkeypatch, items_together):
     monkeypatch.setattr(decontamination, "MOST_ITEMS", items_together)
+    monkeypatch.setattr(decontamination, "PAIRS_TOGETHER", items_together)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(60)]
     items = {i: " ".join(rng.choices(words, k=rng.randrange(5, 60))) for i in range(40)} | {90: "too short", 91: ""}
