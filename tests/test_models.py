@@ -159,3 +159,10 @@ def test_new_trips_are_scored_once_per_file(spark, sf001):
     assert again.count() == n and again.where(F.col("predicted_total_amount").isNull()).count() == 0
     with pytest.raises(ValueError, match="no model"):
         MD.score_new_trips(spark, sf001, "unknown")
+
+
+def test_a_capped_fit_has_as_many_partitions_as_its_rows_need(spark, sf001, baseline, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(MD.M, "fit", lambda name, train, **_: fitted.append(train))
+    MD._fit(spark, sf001, MD.BOOSTED_TREES, cap=500)
+    assert fitted[0].count() == 500 and fitted[0].rdd.getNumPartitions() == 1
