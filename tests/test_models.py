@@ -166,3 +166,15 @@ def test_a_capped_fit_has_as_many_partitions_as_its_rows_need(spark, sf001, base
     monkeypatch.setattr(MD.M, "fit", lambda name, train, **_: fitted.append(train))
     MD._fit(spark, sf001, MD.BOOSTED_TREES, cap=500)
     assert fitted[0].count() == 500 and fitted[0].rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("name", MD.WEEKLY_MODELS)
+def test_a_fit_on_all_rows_has_them_in_even_partitions(spark, sf001, baseline, monkeypatch, name):
+    fitted = []
+    monkeypatch.setattr("farebox.ml.split.PARTITION_ROWS", 200)
+    monkeypatch.setattr(MD.M, "fit", lambda name, train, **_: fitted.append(train))
+    monkeypatch.setattr(MD.neural, "train", lambda train, **_: fitted.append(train))
+    MD._fit(spark, sf001, name)
+    sizes = [n for _, n in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == MD.split_rows(spark, sf001, "train").count() > 400
+    assert max(sizes) <= 220
