@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators.audit import audit_source_files
+from farebox.operators.audit import audit_source_files, repeated_rows
 from farebox.plans import jobs
 from farebox.plans import reports as R
 from farebox.plans import views as V
@@ -199,6 +199,15 @@ def test_faults_of_files_by_hand(spark):
     assert found == {file: (7, 2, 2, 1, 0, 1, 1, 1, 1), "trips (1).parquet": (7, 2, 2, 1, 0, 1, 1, None, 1)}
 
 
+def test_many_repeats_are_found_without_shuffling_whole_rows(spark):
+    day, n = dt.datetime(2024, 5, 1, 8), 100_500
+    copies = spark.range(2 * n).select((F.col("id") % n).cast("double").alias("distance"))
+    trips = frame(spark, [trip(day)]).crossJoin(copies).withColumn("trip_distance", F.col("distance")).drop("distance")
+    found = repeated_rows(trips)
+    assert [r.repeated_rows for r in found.collect()] == [n]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rate_codes_by_hand(spark):
     day = dt.datetime(2024, 5, 1, 8)
     flat = trip(day, total=70.0, pu=2)
